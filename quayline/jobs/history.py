@@ -92,7 +92,7 @@ def snapshot_interval_check(spark: SparkSession, folder: str) -> DataFrame:
     for name, entity in (("hosts_snapshot", HOSTS), ("listings_snapshot", LISTINGS)):
         raw = read_feed(spark, folder, entity)
         hist = models.snapshot_replay(raw, entity)
-        cur = models.silver(models.staging(raw, entity), entity)
+        cur = models.silver(models.staging(raw, entity), entity, staging_unique=True)
         part = interval_problems(name, hist, cur, entity)
         out = part if out is None else out.unionByName(part)
     return out

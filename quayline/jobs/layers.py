@@ -32,7 +32,7 @@ def _stg(spark: SparkSession, folder: str, entity: Entity) -> DataFrame:
 
 
 def _silver(spark: SparkSession, folder: str, entity: Entity) -> DataFrame:
-    return models.silver(_stg(spark, folder, entity), entity)
+    return models.silver(_stg(spark, folder, entity), entity, staging_unique=True)
 
 
 def stg_bookings(spark: SparkSession, folder: str) -> DataFrame:
@@ -156,7 +156,7 @@ def key_lookup_across_layers(spark: SparkSession, folder: str,
 
     raw = read_feed(spark, folder, LISTINGS)
     stg = models.staging(raw, LISTINGS)
-    slv = models.silver(stg, LISTINGS)
+    slv = models.silver(stg, LISTINGS, staging_unique=True)
     snap = models.snapshot_replay(raw, LISTINGS)
     smallest = stg.agg(F.min("listing_id").alias("listing_id"))
     wanted = (spark.createDataFrame([(k,) for k in keys], "listing_id bigint")

@@ -101,7 +101,7 @@ def _layers(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     raws = {e.name: read_feed(spark, folder, e) for e in FEEDS}
     stg = {n: models.staging(raws[n], e) for n, e in
            (("bookings", BOOKINGS), ("listings", LISTINGS), ("hosts", HOSTS))}
-    slv = {n: models.silver(stg[n], e) for n, e in
+    slv = {n: models.silver(stg[n], e, staging_unique=True) for n, e in
            (("bookings", BOOKINGS), ("listings", LISTINGS), ("hosts", HOSTS))}
     return {
         "raw": raws, "stg": stg, "silver": slv,

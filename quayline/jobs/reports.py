@@ -22,11 +22,13 @@ def city_name_normalization(spark: SparkSession, folder: str) -> DataFrame:
 
 def response_tag_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Current hosts per response-rate tier."""
-    slv = models.silver(models.staging(read_feed(spark, folder, HOSTS), HOSTS), HOSTS)
+    slv = models.silver(models.staging(read_feed(spark, folder, HOSTS), HOSTS), HOSTS,
+                        staging_unique=True)
     return slv.groupBy("response_rate_tag").agg(F.count(F.lit(1)).alias("hosts"))
 
 
 def price_tag_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Current listings per price tier."""
-    slv = models.silver(models.staging(read_feed(spark, folder, LISTINGS), LISTINGS), LISTINGS)
+    slv = models.silver(models.staging(read_feed(spark, folder, LISTINGS), LISTINGS),
+                        LISTINGS, staging_unique=True)
     return slv.groupBy("price_per_night_tag").agg(F.count(F.lit(1)).alias("listings"))

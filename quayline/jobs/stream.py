@@ -117,7 +117,8 @@ def track_parity(spark: SparkSession, folder: str) -> DataFrame:
     tracks = _tracks(spark, folder)
     out = None
     for e in (BOOKINGS, LISTINGS, HOSTS):
-        sql_side = models.silver(models.staging(read_feed(spark, folder, e), e), e).where(
+        sql_side = models.silver(models.staging(read_feed(spark, folder, e), e), e,
+                                 staging_unique=True).where(
             F.col(e.key).isNotNull())
         diff = check_track_parity(sql_side, tracks[e.name].current_state(), e.key).select(
             F.lit(e.name).alias("entity"), "side", "key_text")

@@ -55,15 +55,18 @@ def incremental_model(src: DataFrame, target: DataFrame | None, keys: Sequence[s
                       order_by: Sequence[Column],
                       transform: Callable[[DataFrame], DataFrame] | None = None,
                       cursor: str = "ingested_at", floor: str | None = DEFAULT_FLOOR,
-                      drop: Sequence[str] = ()) -> DataFrame:
+                      drop: Sequence[str] = (), source_unique: bool = False) -> DataFrame:
     """One load step: new rows, transform, latest per key (per run for NULL keys), merge.
 
     ``drop`` names helper columns used only for ordering, removed before the merge.
+    ``source_unique`` states that ``src`` already holds one row per key (per
+    run for NULL keys), as a staging table does, so the per-key choice is
+    skipped instead of shuffling the rows once more to re-prove it.
     """
     new = incremental_filter(src, target, cursor, floor)
     if transform is not None:
         new = transform(new)
-    latest = latest_per_key(new, keys, order_by, null_key_split=cursor)
+    latest = new if source_unique else latest_per_key(new, keys, order_by, null_key_split=cursor)
     if drop:
         latest = latest.drop(*drop)
     return merge_upsert(target, latest, keys)

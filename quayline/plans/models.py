@@ -78,12 +78,18 @@ def staging(raw: DataFrame, entity: Entity, target: DataFrame | None = None) ->
     ).select(*entity.typed_columns)
 
 
-def silver(stg: DataFrame, entity: Entity, target: DataFrame | None = None) -> DataFrame:
-    """One silver load step over staging: new rows, derive, latest per key, merge."""
+def silver(stg: DataFrame, entity: Entity, target: DataFrame | None = None,
+           staging_unique: bool = False) -> DataFrame:
+    """One silver load step over staging: new rows, derive, latest per key, merge.
+
+    With ``staging_unique`` the caller vouches that ``stg`` came straight from
+    ``staging`` (one row per key, per run for NULL keys), so the per-key
+    choice, a no-op there, is skipped along with its shuffle.
+    """
     tiebreak = F.struct(*[F.col(c) for c in entity.typed_columns])
     return incremental_model(
         stg, target, [entity.key], arrival_order(tiebreak),
-        transform=lambda df: derive_silver(df, entity),
+        transform=lambda df: derive_silver(df, entity), source_unique=staging_unique,
     ).select(*entity.silver_columns())
 
 
