@@ -1,5 +1,5 @@
 -- Raw key texts sent more than once per feed.
--- DuckDB reference query over the raw feed tables, registered as views by name.
+-- DuckDB check query over the raw feed tables, registered as views by name.
 SELECT 'booking_feed' AS feed, booking_id AS key_text, count(*) AS occurrences, count(DISTINCT ingested_at) AS loads
 FROM booking_feed WHERE booking_id IS NOT NULL GROUP BY booking_id HAVING count(*) > 1
 UNION ALL

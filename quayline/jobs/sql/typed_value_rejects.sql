@@ -1,5 +1,5 @@
 -- Non-NULL raw values the typed schema rejects, per feed and column.
--- DuckDB reference query over the raw feed tables, registered as views by name.
+-- DuckDB check query over the raw feed tables, registered as views by name.
 SELECT 'booking_feed' AS feed, 'listing_id' AS column_name, listing_id AS raw_value, count(*) AS occurrences
 FROM booking_feed WHERE listing_id IS NOT NULL AND (CASE WHEN regexp_full_match(trim(listing_id), '[+-]?[0-9]+') THEN TRY_CAST(trim(listing_id) AS BIGINT) END) IS NULL GROUP BY listing_id
 UNION ALL
