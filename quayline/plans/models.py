@@ -29,6 +29,7 @@ from quayline.operators.history import (
     timestamp_history,
 )
 from quayline.operators.incremental import incremental_model
+from quayline.operators.joins import left_join_split_hot
 from quayline.operators.relational import cast_columns, latest_per_key
 from quayline.plans.entities import AUDIT, BOOKINGS, HOSTS, LISTINGS, RESCUE, Entity
 
@@ -111,10 +112,25 @@ def per_run_latest(raw: DataFrame, entity: Entity) -> DataFrame:
 
 # ---------------------------------------------------------------- marts
 
-def gold_fact_bookings(sb: DataFrame, sl: DataFrame, with_created_at: bool = True) -> DataFrame:
+# Share of booking rows above which a key counts as hot for ``left_join_split_hot``
+# (at most 100 such keys). Used where the inputs are stored tables, which are cheap
+# to scan twice; over lazily computed inputs adaptive execution splits skewed
+# partitions at run time instead.
+HOT_SHARE = 0.01
+
+
+def _left_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
+               hot_share: float | None) -> DataFrame:
+    if hot_share is None:
+        return fact.join(dim, F.col(fact_key) == F.col(dim_key), "left")
+    return left_join_split_hot(fact, dim, fact_key, dim_key, hot_share)
+
+
+def gold_fact_bookings(sb: DataFrame, sl: DataFrame, with_created_at: bool = True,
+                       hot_share: float | None = None) -> DataFrame:
     """Bookings with their listing's city and property type; ``ingested_at`` is the sync time."""
     listing = sl.select(F.col("listing_id").alias("_l_listing_id"), "city", "property_type")
-    joined = sb.join(listing, F.col("listing_id") == F.col("_l_listing_id"), "left")
+    joined = _left_join(sb, listing, "listing_id", "_l_listing_id", hot_share)
     cols = ["booking_id", "listing_id", "city", "property_type", "booking_date", "total_amount",
             "booking_status"]
     tail = [F.col("created_at").alias("booking_created_at")] if with_created_at else []
@@ -129,13 +145,19 @@ OBT_HOST = ("host_id", "host_name", "host_since", "is_superhost", "response_rate
             "response_rate_tag")
 
 
-def obt(sb: DataFrame, sl: DataFrame, sh: DataFrame, stream_track: bool = False) -> DataFrame:
+def obt(sb: DataFrame, sl: DataFrame, sh: DataFrame, stream_track: bool = False,
+        hot_share: float | None = None) -> DataFrame:
     """One big table at booking grain: booking, then listing, then host columns.
 
     Colliding audit columns carry the side's prefix. ``host_id`` comes from the
     host side, so it is NULL when the listing or its host is missing. The
     streaming track leaves out the listing source file and the host audit
     columns.
+
+    Hosts are joined to listings first, at listing grain, and bookings then
+    join that one dimension: equal to joining bookings to listings and then to
+    hosts (the host condition only reads listing and host columns and never
+    matches NULL), but the booking table is shuffled once instead of twice.
     """
     b = sb.select(*OBT_BOOKING, F.col("created_at").alias("booking_created_at"),
                   F.col("ingested_at").alias("booking_ingested_at"),
@@ -151,8 +173,8 @@ def obt(sb: DataFrame, sl: DataFrame, sh: DataFrame, stream_track: bool = False)
         h_audit += [F.col("ingested_at").alias("host_ingested_at"),
                     F.col("source_file").alias("host_source_file")]
     host = sh.select(*OBT_HOST, *h_audit)
-    joined = (b.join(listing, F.col("listing_id") == F.col("_l_listing_id"), "left")
-              .join(host, F.col("_l_host_id") == F.col("host_id"), "left"))
+    listing_host = listing.join(host, F.col("_l_host_id") == F.col("host_id"), "left")
+    joined = _left_join(b, listing_host, "listing_id", "_l_listing_id", hot_share)
     return joined.drop("_l_listing_id", "_l_host_id")
 
 

@@ -56,8 +56,10 @@ class SqlTrack:
         sb = self.read("silver", "silver_bookings")
         sl = self.read("silver", "silver_listings")
         sh = self.read("silver", "silver_hosts")
-        self._write("gold", "gold_fact_bookings", models.gold_fact_bookings(sb, sl))
-        self._write("gold", "obt", models.obt(sb, sl, sh))
+        # Stored inputs are cheap to scan twice, so hot listings join by broadcast.
+        self._write("gold", "gold_fact_bookings",
+                    models.gold_fact_bookings(sb, sl, hot_share=models.HOT_SHARE))
+        self._write("gold", "obt", models.obt(sb, sl, sh, hot_share=models.HOT_SHARE))
 
     def snapshot(self, entity: Entity, as_of) -> None:
         name = f"{entity.name}_snapshot"

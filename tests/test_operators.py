@@ -276,3 +276,33 @@ def test_booking_total_amount(spark):
     raw = spark.createDataFrame(rows, schema)
     slv = models.silver(models.staging(raw, BOOKINGS), BOOKINGS).first()
     assert slv["total_amount"] == 31.5
+
+
+def test_split_hot_join_equals_plain_left_join(spark):
+    from quayline.operators.joins import hot_keys, left_join_split_hot
+
+    # One key carries half of the facts; NULL and unmatched keys included.
+    facts = [(i, 7 if i % 2 == 0 else (None if i % 11 == 0 else i % 13)) for i in range(400)]
+    fact = spark.createDataFrame(facts, "fid int, k int")
+    dim = spark.createDataFrame([(k, f"v{k}") for k in range(0, 12)], "dk int, v string")
+    assert [r[0] for r in hot_keys(fact, "k", 0.1).collect()] == [7]
+    split = left_join_split_hot(fact, dim, "k", "dk", hot_share=0.1)
+    plain = fact.join(dim, F.col("k") == F.col("dk"), "left")
+    assert_same_rows(spark_rows(split.select(*plain.columns)), spark_rows(plain), "split join")
+
+
+def test_persisted_track_equals_lazy_marts(spark, sf0001):
+    from quayline.jobs import layers
+    from quayline.plans.pipeline import SqlTrack
+    from quayline.session import workspace
+    from quayline.sources.feeds import read_feed
+    from quayline.plans.entities import HOSTS
+
+    raws = {e.name: read_feed(spark, sf0001, e) for e in (BOOKINGS, LISTINGS, HOSTS)}
+    track = SqlTrack(spark, workspace(spark, "test-track"))
+    report = {r["check_name"]: r for r in track.run(raws).collect()}
+    assert report["source_test"]["status"] in ("PASS", "WARN")
+    assert report["unique_obt_booking_id"]["failures"] == 0
+    lazy = layers.obt(spark, sf0001)
+    stored = track.read("gold", "obt")
+    assert_same_rows(spark_rows(stored.select(*lazy.columns)), spark_rows(lazy), "obt")
