@@ -191,6 +191,27 @@ def snapshot_replay(raw: DataFrame, entity: Entity) -> DataFrame:
     return hist.select(*entity.silver_columns(), VALID_FROM, VALID_TO)
 
 
+def snapshot_catch_up(history: DataFrame | None, raw_new: DataFrame,
+                      entity: Entity) -> DataFrame:
+    """Continue a check-rule history through every load run in ``raw_new``, in one pass.
+
+    The open versions act as each key's state before the new runs; the new
+    runs' per-key winners follow. Closed versions are kept as they are. Equal
+    to running ``snapshot_check`` after each of the new runs in turn.
+    """
+    states = (derive_silver(per_run_latest(raw_new, entity), entity).drop(RAW)
+              .withColumn("_at", F.col("ingested_at")))
+    closed = None
+    if history is not None:
+        opened = (history.where(F.col(VALID_TO).isNull())
+                  .withColumn("_at", F.col(VALID_FROM)).drop(VALID_FROM, VALID_TO))
+        closed = history.where(F.col(VALID_TO).isNotNull())
+        states = opened.unionByName(states.select(*opened.columns))
+    hist = history_from_states(states, [entity.key], entity.tracked, at="_at").select(
+        *entity.silver_columns(), VALID_FROM, VALID_TO)
+    return hist if closed is None else closed.select(*hist.columns).unionByName(hist)
+
+
 def snapshot_replay_every_other(raw: DataFrame, entity: Entity, runs: DataFrame) -> DataFrame:
     """Check-rule history when snapshots follow only even-numbered runs and the last one.
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayline.operators import quality as q
-from quayline.operators.history import snapshot_check
+from quayline.operators.history import VALID_FROM, snapshot_check
 from quayline.operators.tables import VersionedTable
 from quayline.plans import models
 from quayline.plans.entities import BOOKINGS, HOSTS, LISTINGS, Entity
@@ -67,21 +67,28 @@ class SqlTrack:
         self._write("snapshots", name, snapshot_check(self.read("snapshots", name), current,
                                                      [entity.key], entity.tracked, as_of))
 
-    def run(self, raws: Mapping[str, DataFrame], snapshot_as_of=None) -> DataFrame:
+    def snapshot_runs(self, raw: DataFrame, entity: Entity) -> None:
+        """Snapshot after every load run in ``raw`` newer than the history, in one pass."""
+        name = f"{entity.name}_snapshot"
+        history = self.read("snapshots", name)
+        new = raw
+        if history is not None:
+            new = raw.where(F.col("ingested_at") > history.select(F.max(VALID_FROM)).scalar())
+        self._write("snapshots", name, models.snapshot_catch_up(history, new, entity))
+
+    def run(self, raws: Mapping[str, DataFrame]) -> DataFrame:
         """One scheduled run: staging, silver, marts, snapshots, then the data tests.
 
-        ``snapshot_as_of`` defaults to the newest arrival the run has loaded.
+        A run may catch up several load runs at once; the snapshots still
+        record the state after each of them.
         """
         for e in ENTITY_ORDER:
             if e.name in raws:
                 self.load_entity(raws[e.name], e)
         self.build_marts()
         for e in (HOSTS, LISTINGS):
-            as_of = snapshot_as_of
-            if as_of is None:
-                as_of = self.read("silver", f"silver_{e.name}").select(
-                    F.max("ingested_at")).scalar()
-            self.snapshot(e, as_of)
+            if e.name in raws:
+                self.snapshot_runs(raws[e.name], e)
         return self.test_report(raws.get("bookings"))
 
     # ---------------------------------------------------------------- tests

@@ -306,3 +306,16 @@ def test_persisted_track_equals_lazy_marts(spark, sf0001):
     lazy = layers.obt(spark, sf0001)
     stored = track.read("gold", "obt")
     assert_same_rows(spark_rows(stored.select(*lazy.columns)), spark_rows(lazy), "obt")
+    replay = models.snapshot_replay(raws["hosts"], HOSTS)
+    assert_same_rows(spark_rows(track.read("snapshots", "hosts_snapshot")), spark_rows(replay),
+                     "hosts snapshot")
+
+
+def test_snapshot_catch_up_in_two_steps(spark, odd_listings):
+    cut = RUNS[3]
+    first = models.snapshot_catch_up(None, odd_listings.where(F.col("ingested_at") < F.lit(cut)),
+                                     LISTINGS).checkpoint()
+    second = models.snapshot_catch_up(
+        first, odd_listings.where(F.col("ingested_at") >= F.lit(cut)), LISTINGS)
+    replay = models.snapshot_replay(odd_listings, LISTINGS)
+    assert_same_rows(spark_rows(second), spark_rows(replay), "catch-up")
