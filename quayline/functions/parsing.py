@@ -46,14 +46,17 @@ def parse_double(c: Column | str) -> Column:
 def parse_date(c: Column | str) -> Column:
     """A real calendar day in yyyy-mm-dd; impossible days such as 2026-02-30 give NULL."""
     t = F.trim(_col(c))
-    return F.when(t.rlike(ISO_DATE), F.try_to_date(t, "yyyy-MM-dd"))
+    return F.when(t.rlike(ISO_DATE), t.try_cast("date"))
 
 
 def parse_timestamp(c: Column | str) -> Column:
-    """Minute, second or microsecond precision, read in the session time zone (UTC)."""
+    """Minute, second or microsecond precision, read in the session time zone (UTC).
+
+    Spark's cast reads both the space and the ``T`` separator, so once the
+    shape is checked the text is cast as it is.
+    """
     t = F.trim(_col(c))
-    return F.when(t.rlike(ISO_TIMESTAMP),
-                  F.regexp_replace(t, "T", " ").try_cast("timestamp"))
+    return F.when(t.rlike(ISO_TIMESTAMP), t.try_cast("timestamp"))
 
 
 def parse_boolean(c: Column | str) -> Column:

@@ -184,6 +184,7 @@ def test_parsers_and_tags(spark):
         [(" 12", "2.0", "2026-02-30", "2026-01-05T08:09:10", "TRUE", "1,234.50", "99.99"),
          ("-7", "3", "2026-02-28", "2026-01-05 08:09", "false", "$120", "100"),
          ("n/a", "", "2026-2-1", "2026-01-05 08:09:10.123456", "yes", " 5.5 ", "199.99"),
+         ("0", "0", "2024-02-29", "2026-01-05T23:59", "False ", "0.", "200"),
          (None, None, None, None, None, None, "200")],
         "a string, b string, c string, d string, e string, f string, p string")
     out = df.select(parsing.parse_bigint("a"), parsing.parse_int("b"), parsing.parse_date("c"),
@@ -196,6 +197,8 @@ def test_parsers_and_tags(spark):
          "very_good"),
         (None, None, None, dt.datetime(2026, 1, 5, 8, 9, 10, 123456), None, 5.5, "medium",
          "very_good"),
+        (0, 0, dt.date(2024, 2, 29), dt.datetime(2026, 1, 5, 23, 59), False, 0.0, "high",
+         "very_good"),
         (None, None, None, None, None, None, "high", "very_good"),
     ]
     rates = spark.createDataFrame([(96.0,), (95.0,), (80.0,), (60.0,), (None,)], "r double")
