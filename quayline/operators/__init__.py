@@ -1,0 +1 @@
+"""Reusable DataFrame operators: relational, incremental, history, joins, quality, ranking, tables."""

@@ -1,0 +1 @@
+"""Entity definitions, the rental models and the persisted batch track."""

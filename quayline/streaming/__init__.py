@@ -1,0 +1 @@
+"""Structured Streaming: checkpointed file ingest and the change-data folds."""

@@ -322,3 +322,56 @@ def test_snapshot_catch_up_in_two_steps(spark, odd_listings):
         first, odd_listings.where(F.col("ingested_at") >= F.lit(cut)), LISTINGS)
     replay = models.snapshot_replay(odd_listings, LISTINGS)
     assert_same_rows(spark_rows(second), spark_rows(replay), "catch-up")
+
+
+def test_general_operators(spark):
+    from pyspark.errors import PySparkException
+    from pyspark.errors.exceptions.captured import NumberFormatException
+
+    from quayline.functions.derive import coalesce_default, trim_upper
+    from quayline.functions.parsing import safe_cast, strict_cast
+    from quayline.operators.relational import (
+        count_rows,
+        filter_in,
+        filter_min_nights,
+        left_join_chain,
+        prefix_columns,
+        sort_rows,
+        union_table_counts,
+    )
+
+    b = spark.createDataFrame([("b1", 1, 3), ("b2", 2, 1), ("b3", None, 2), ("b4", 9, None)],
+                              "booking_id string, listing_id int, nights_booked int")
+    lst = spark.createDataFrame([(1, 10, "x"), (2, 20, "y")], "l_id int, l_host int, city string")
+    h = spark.createDataFrame([(10, "Ann")], "h_id int, host_name string")
+    chained = left_join_chain(b, [(lst, F.col("listing_id") == F.col("l_id")),
+                                  (h, F.col("l_host") == F.col("h_id"))])
+    got = {r["booking_id"]: (r["city"], r["host_name"]) for r in chained.collect()}
+    assert got == {"b1": ("x", "Ann"), "b2": ("y", None), "b3": (None, None), "b4": (None, None)}
+    assert prefix_columns(b, "booking_", ["nights_booked"]).columns[-1] == "booking_nights_booked"
+    assert count_rows(b).first()[0] == 4
+    assert [r[0] for r in sort_rows(b.where("listing_id IS NOT NULL"), ["listing_id"])
+            .collect()] == ["b1", "b2", "b4"]
+    assert {r[0] for r in filter_in(b, "listing_id", [1, 9]).collect()} == {"b1", "b4"}
+    assert {r[0] for r in filter_min_nights(b).collect()} == {"b1", "b3"}
+    assert {r[0] for r in filter_min_nights(b, project_setting=3).collect()} == {"b1"}
+    assert {r[0] for r in filter_min_nights(b, 1, project_setting=3).collect()} == {"b1", "b2", "b3"}
+    counts = {r[0]: r[1] for r in union_table_counts({"b": b, "l": lst}).collect()}
+    assert counts == {"b": 4, "l": 2}
+    s = spark.createDataFrame([("3.0", " São Velinha ", None)], "t string, c string, ts timestamp")
+    row = s.select(safe_cast("t", "int"), trim_upper("c"),
+                   coalesce_default(F.col("ts"), F.lit("1900-01-01").cast("timestamp"))).first()
+    assert tuple(row) == (None, "SÃO VELINHA", dt.datetime(1900, 1, 1))
+    with pytest.raises((PySparkException, NumberFormatException)):
+        s.select(strict_cast("t", "int")).collect()
+
+
+def test_approx_distinct_keys_within_five_percent(spark, sf001):
+    from quayline.jobs.quality import approx_distinct_keys
+    from quayline.sources.feeds import read_feed
+    from quayline.plans.entities import HOSTS
+
+    est = {r["feed"]: r["distinct_keys"] for r in approx_distinct_keys(spark, sf001).collect()}
+    for e in (BOOKINGS, LISTINGS, HOSTS):
+        exact = read_feed(spark, sf001, e).where(F.col(e.key).isNotNull()).select(e.key).distinct().count()
+        assert abs(est[e.feed] - exact) <= 0.05 * exact
