@@ -21,6 +21,7 @@ from quayline.functions.derive import (
     replace_spaces,
     response_rate_tag,
 )
+from quayline.functions.parsing import parse_as
 from quayline.operators.history import (
     VALID_FROM,
     VALID_TO,
@@ -28,7 +29,7 @@ from quayline.operators.history import (
     history_from_states,
     timestamp_history,
 )
-from quayline.operators.incremental import incremental_model
+from quayline.operators.incremental import incremental_filter, incremental_model, merge_upsert
 from quayline.operators.joins import left_join_split_hot
 from quayline.operators.relational import cast_columns, latest_per_key
 from quayline.plans.entities import AUDIT, BOOKINGS, HOSTS, LISTINGS, RESCUE, Entity
@@ -71,12 +72,45 @@ def derive_silver(df: DataFrame, entity: Entity) -> DataFrame:
 
 # ---------------------------------------------------------------- staging and silver
 
+def slim_rows(raw: DataFrame, entity: Entity) -> DataFrame:
+    """What the per-key choice needs: parsed key and ``created_at``, arrival, raw text.
+
+    Typed columns are a pure function of the raw text, so the choice is made
+    on these slim rows and only the winners are parsed (``parse_winners``):
+    each column crosses the shuffle once, as raw text, instead of twice.
+    """
+    return raw.select(
+        parse_as(entity.key, entity.kinds[entity.key]).alias(entity.key),
+        parse_as("created_at", "timestamp").alias("created_at"),
+        F.col("ingested_at").cast("timestamp").alias("ingested_at"),
+        raw_order_column(raw, entity).alias(RAW))
+
+
+def parse_winners(best: DataFrame, entity: Entity, keep_raw: bool = False) -> DataFrame:
+    """Typed columns of chosen slim rows, parsed from their raw text."""
+    cols = [parse_as(F.col(RAW)[c], kind).alias(c) for c, kind in entity.typed]
+    tail = [F.col(RAW)] if keep_raw else []
+    return best.select(*cols, "ingested_at", F.col(RAW)["source_file"].alias("source_file"),
+                       *tail)
+
+
+def pick_latest(raw: DataFrame, entity: Entity, by_run: bool = False,
+                null_key_split: str | None = "ingested_at", keep_raw: bool = False) -> DataFrame:
+    """The row staging keeps per key (and per load run when ``by_run``), typed."""
+    slim = slim_rows(raw, entity)
+    keys = [entity.key, "ingested_at"] if by_run else [entity.key]
+    if by_run:
+        slim = slim.where(F.col(entity.key).isNotNull())
+    best = latest_per_key(slim, keys, arrival_order(F.col(RAW)),
+                          null_key_split=None if by_run else null_key_split)
+    return parse_winners(best, entity, keep_raw)
+
+
 def staging(raw: DataFrame, entity: Entity, target: DataFrame | None = None) -> DataFrame:
-    """One staging load step: type new raw rows, keep the latest per key, merge."""
-    return incremental_model(
-        raw, target, [entity.key], arrival_order(F.col(RAW)),
-        transform=lambda df: typed_rows(df, entity), drop=[RAW],
-    ).select(*entity.typed_columns)
+    """One staging load step: new raw rows, latest per key, typed, merged into ``target``."""
+    new = incremental_filter(raw, target, "ingested_at")
+    return merge_upsert(target, pick_latest(new, entity), [entity.key]).select(
+        *entity.typed_columns)
 
 
 def silver(stg: DataFrame, entity: Entity, target: DataFrame | None = None,
@@ -96,9 +130,7 @@ def silver(stg: DataFrame, entity: Entity, target: DataFrame | None = None,
 
 def full_refresh_staging(raw: DataFrame, entity: Entity) -> DataFrame:
     """Staging rebuilt from scratch in one run: one row per key and one NULL-key row."""
-    typed = typed_rows(raw, entity)
-    return (latest_per_key(typed, [entity.key], arrival_order(F.col(RAW)))
-            .select(*entity.typed_columns))
+    return pick_latest(raw, entity, null_key_split=None).select(*entity.typed_columns)
 
 
 def per_run_latest(raw: DataFrame, entity: Entity) -> DataFrame:
@@ -106,8 +138,7 @@ def per_run_latest(raw: DataFrame, entity: Entity) -> DataFrame:
 
     Keeps ``_raw`` so folds over these rows can keep breaking ties exactly.
     """
-    typed = typed_rows(raw, entity).where(F.col(entity.key).isNotNull())
-    return latest_per_key(typed, [entity.key, "ingested_at"], arrival_order(F.col(RAW)))
+    return pick_latest(raw, entity, by_run=True, keep_raw=True)
 
 
 # ---------------------------------------------------------------- marts
@@ -248,6 +279,5 @@ def dimension_replay(raw: DataFrame, entity: Entity) -> DataFrame:
 
 def cdc_current(raw: DataFrame, entity: Entity) -> DataFrame:
     """SCD1 current state of the change stream: latest row per non-NULL key, derived."""
-    typed = typed_rows(raw, entity).where(F.col(entity.key).isNotNull())
-    best = latest_per_key(typed, [entity.key], arrival_order(F.col(RAW)))
+    best = pick_latest(raw, entity).where(F.col(entity.key).isNotNull())
     return derive_silver(best, entity).select(*entity.stream_silver_columns())
