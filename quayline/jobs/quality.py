@@ -57,17 +57,23 @@ def null_key_rows(spark: SparkSession, folder: str) -> DataFrame:
 def typed_value_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Non-NULL raw values that typing rejects, per feed and column, with counts.
 
-    One pass per feed: each row yields its rejected ``(column, value)`` pairs,
-    which are then counted with a partial (map-side) aggregation.
+    One pass per feed: rows with any rejected value (a small share) are kept,
+    each yields its rejected ``(column, value)`` pairs, and the pairs are
+    counted with a partial (map-side) aggregation.
     """
     parts = []
     for e in FEEDS:
         raw = read_feed(spark, folder, e)
-        checks = [F.when(F.col(c).isNotNull() & parse_as(c, k).isNull(),
-                         F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw_value")))
-                  for c, k in e.typed if k != "text"]
-        rejects = (raw.select(F.explode(F.filter(F.array(*checks), lambda x: x.isNotNull()))
-                              .alias("r"))
+        checked = [(c, k) for c, k in e.typed if k != "text"]
+        bad = {c: F.col(c).isNotNull() & parse_as(c, k).isNull() for c, k in checked}
+        any_bad = F.lit(False)
+        for cond in bad.values():
+            any_bad = any_bad | cond
+        pairs = F.array(*[F.when(bad[c], F.struct(F.lit(c).alias("column_name"),
+                                                  F.col(c).alias("raw_value")))
+                          for c, _ in checked])
+        rejects = (raw.where(any_bad)
+                   .select(F.explode(F.filter(pairs, lambda x: x.isNotNull())).alias("r"))
                    .select("r.column_name", "r.raw_value"))
         parts.append(rejects.groupBy("column_name", "raw_value")
                      .agg(F.count(F.lit(1)).alias("occurrences"))
