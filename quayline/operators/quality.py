@@ -26,15 +26,22 @@ def check_unique(df: DataFrame, col: str) -> DataFrame:
 
 
 def key_test_counts(model: str, df: DataFrame, col: str) -> DataFrame:
-    """Failures of the not-NULL and unique tests on one model's key, as two rows."""
-    nulls = df.agg(F.count_if(F.col(col).isNull()).alias("failures"))
-    dups = check_unique(df, col).agg(F.count(F.lit(1)).alias("failures"))
-    return (nulls.select(F.lit(f"not_null_{model}_{col}").alias("test_name"),
-                         F.lit(model).alias("model"), F.lit(col).alias("column_name"),
-                         F.col("failures").cast("bigint"))
-            .unionByName(dups.select(F.lit(f"unique_{model}_{col}").alias("test_name"),
-                                     F.lit(model).alias("model"), F.lit(col).alias("column_name"),
-                                     F.col("failures").cast("bigint"))))
+    """Failures of the not-NULL and unique tests on one model's key, as two rows.
+
+    One aggregation answers both: grouping by the key puts NULL keys in one
+    group (the not-NULL failures) and every other group with more than one
+    row is a unique failure. Grouping is partial before the shuffle.
+    """
+    per_key = df.groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
+    both = per_key.agg(
+        F.coalesce(F.sum(F.when(F.col(col).isNull(), F.col("_n"))), F.lit(0)).alias("_nulls"),
+        F.count_if(F.col(col).isNotNull() & (F.col("_n") > 1)).alias("_dups"))
+    return both.select(F.explode(F.array(
+        F.struct(F.lit(f"not_null_{model}_{col}").alias("test_name"), F.lit(model).alias("model"),
+                 F.lit(col).alias("column_name"), F.col("_nulls").cast("bigint").alias("failures")),
+        F.struct(F.lit(f"unique_{model}_{col}").alias("test_name"), F.lit(model).alias("model"),
+                 F.lit(col).alias("column_name"), F.col("_dups").cast("bigint").alias("failures")),
+    )).alias("t")).select("t.*")
 
 
 def check_low_amount(raw: DataFrame, threshold: float = 200.0,
