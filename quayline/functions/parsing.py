@@ -50,13 +50,20 @@ def parse_date(c: Column | str) -> Column:
 
 
 def parse_timestamp(c: Column | str) -> Column:
-    """Minute, second or microsecond precision, read in the session time zone (UTC).
+    """Minute, second or microsecond precision, read as UTC whatever the session time zone.
 
-    Spark's cast reads both the space and the ``T`` separator, so once the
-    shape is checked the text is cast as it is.
+    Spark's cast reads both the space and the ``T`` separator; once the shape
+    is checked, seconds are added when missing and a ``Z`` marks the text as
+    UTC, so the instant does not depend on ``spark.sql.session.timeZone``.
     """
     t = F.trim(_col(c))
-    return F.when(t.rlike(ISO_TIMESTAMP), t.try_cast("timestamp"))
+    with_seconds = F.when(F.length(t) == 16, F.concat(t, F.lit(":00"))).otherwise(t)
+    return F.when(t.rlike(ISO_TIMESTAMP), F.concat(with_seconds, F.lit("Z")).try_cast("timestamp"))
+
+
+def utc_instant(text: str) -> Column:
+    """A literal instant written as ``yyyy-mm-dd hh:mm[:ss]`` in UTC."""
+    return parse_timestamp(F.lit(text))
 
 
 def parse_boolean(c: Column | str) -> Column:

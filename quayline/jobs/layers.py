@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayline.functions.parsing import utc_instant
 from quayline.operators.incremental import incremental_filter, run_log
 from quayline.operators.ranking import positions
 from quayline.operators.relational import (
@@ -137,7 +138,7 @@ def high_water_marks(spark: SparkSession, folder: str) -> DataFrame:
 def rows_after_high_water_mark(spark: SparkSession, folder: str) -> DataFrame:
     """Raw bookings an incremental run must load after a staging built before the cutoff."""
     raw = read_feed(spark, folder, BOOKINGS)
-    target = models.staging(raw.where(F.col("ingested_at") < F.lit(CUTOFF).cast("timestamp")),
+    target = models.staging(raw.where(F.col("ingested_at") < utc_instant(CUTOFF)),
                             BOOKINGS)
     return incremental_filter(raw, target, "ingested_at")
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayline.functions.parsing import utc_instant
 from quayline.plans.entities import BOOKINGS, HOSTS, LISTINGS
 from quayline.plans.pipeline import SqlTrack
 from quayline.session import workspace
@@ -26,7 +27,7 @@ def refresh_listing_layers(spark: SparkSession, folder: str) -> DataFrame:
     staging and silver listings and rebuilds both marts; bookings and hosts
     arriving after the cutoff are not read.
     """
-    cut = F.lit(CUTOFF).cast("timestamp")
+    cut = utc_instant(CUTOFF)
     raws = {e.name: read_feed(spark, folder, e) for e in (BOOKINGS, LISTINGS, HOSTS)}
     track = SqlTrack(spark, workspace(spark, "refresh-listings"))
     track.run({n: df.where(F.col("ingested_at") < cut) for n, df in raws.items()})

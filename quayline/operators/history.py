@@ -22,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quayline.functions.parsing import utc_instant
+
 VALID_FROM = "valid_from"
 VALID_TO = "valid_to"
 
@@ -46,7 +48,7 @@ def snapshot_check(history: DataFrame | None, current: DataFrame, keys: Sequence
     equals NULL) has it closed at ``as_of`` and a new one opened there. Other
     versions, including those of keys missing from ``current``, are unchanged.
     """
-    as_of = F.lit(as_of).cast("timestamp") if isinstance(as_of, str) else as_of
+    as_of = utc_instant(as_of) if isinstance(as_of, str) else as_of
     cur = current.where(_not_null(keys))
     opened = cur.withColumn(VALID_FROM, as_of).withColumn(VALID_TO, F.lit(None).cast("timestamp"))
     if history is None:
@@ -162,6 +164,6 @@ def scd2_fold(history: DataFrame | None, changes: DataFrame, keys: Sequence[str]
 
 def as_of(history: DataFrame, instant: Column | str) -> DataFrame:
     """Versions in force at ``instant``: ``valid_from <= t < valid_to`` (or still open)."""
-    t = F.lit(instant).cast("timestamp") if isinstance(instant, str) else instant
+    t = utc_instant(instant) if isinstance(instant, str) else instant
     return history.where((F.col(VALID_FROM) <= t)
                          & (F.col(VALID_TO).isNull() | (F.col(VALID_TO) > t)))

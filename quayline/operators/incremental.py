@@ -16,6 +16,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayline.functions.parsing import utc_instant
 from quayline.operators.relational import high_water_mark, latest_per_key
 
 # Cursor floor used when the target exists but is empty.
@@ -33,7 +34,7 @@ def incremental_filter(src: DataFrame, target: DataFrame | None, cursor: str = "
         return src
     bound = high_water_mark(target, cursor)
     if floor is not None:
-        bound = F.coalesce(bound, F.lit(floor).cast("timestamp"))
+        bound = F.coalesce(bound, utc_instant(floor))
     return src.where(F.col(cursor) > bound)
 
 

@@ -375,3 +375,22 @@ def test_approx_distinct_keys_within_five_percent(spark, sf001):
     for e in (BOOKINGS, LISTINGS, HOSTS):
         exact = read_feed(spark, sf001, e).where(F.col(e.key).isNotNull()).select(e.key).distinct().count()
         assert abs(est[e.feed] - exact) <= 0.05 * exact
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, sf0001):
+    from quayline.jobs import history, layers
+
+    def instants(df):
+        cols = [F.unix_micros(F.col(f.name)).alias(f.name) if f.dataType.typeName() == "timestamp"
+                else F.col(f.name) for f in df.schema.fields]
+        return spark_rows(df.select(*cols))
+
+    jobs = [layers.stg_listings, layers.rows_after_high_water_mark, history.listings_as_of]
+    baseline = [instants(job(spark, sf0001)) for job in jobs]
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        shifted = [instants(job(spark, sf0001)) for job in jobs]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    for a, b in zip(shifted, baseline):
+        assert_same_rows(a, b, "session time zone")
