@@ -27,10 +27,12 @@ def bronze_bookings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bronze_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed, append-only listings stream; nothing deduplicated, failing rows kept."""
     return _tracks(spark, folder, (LISTINGS,))["listings"].bronze()
 
 
 def bronze_hosts(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed, append-only hosts stream; nothing deduplicated, failing rows kept."""
     return _tracks(spark, folder, (HOSTS,))["hosts"].bronze()
 
 
@@ -40,10 +42,12 @@ def cdc_silver_bookings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cdc_silver_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """Listings folded into one current row per key (SCD Type 1), with the price tier last."""
     return _tracks(spark, folder, (LISTINGS,))["listings"].current_state()
 
 
 def cdc_silver_hosts(spark: SparkSession, folder: str) -> DataFrame:
+    """Hosts folded into one current row per key (SCD Type 1), with the response tier last."""
     return _tracks(spark, folder, (HOSTS,))["hosts"].current_state()
 
 
