@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quayline.session import checkpoint_root
+
 
 def positions(df: DataFrame, col: str, num_ranges: int | None = None) -> DataFrame:
     """``(col, position)``: 1 plus the number of rows of ``df`` whose ``col`` sorts before.
@@ -24,6 +26,7 @@ def positions(df: DataFrame, col: str, num_ranges: int | None = None) -> DataFra
     ranged = (per_value.repartitionByRange(n, F.col(col).asc_nulls_first())
               .withColumn("_pid", F.spark_partition_id()))
     # Pin the range assignment: both uses below must see the same partitions.
+    checkpoint_root(spark)
     ranged = ranged.checkpoint(eager=True)
     per_range = ranged.groupBy("_pid").agg(F.sum("_n").alias("_range_rows"))
     before_range = per_range.withColumn(
