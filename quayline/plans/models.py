@@ -12,7 +12,7 @@ hidden struct column ``_raw`` until the choice is made.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayline.functions.derive import (
@@ -87,8 +87,14 @@ def slim_rows(raw: DataFrame, entity: Entity) -> DataFrame:
 
 
 def parse_winners(best: DataFrame, entity: Entity, keep_raw: bool = False) -> DataFrame:
-    """Typed columns of chosen slim rows, parsed from their raw text."""
-    cols = [parse_as(F.col(RAW)[c], kind).alias(c) for c, kind in entity.typed]
+    """Typed columns of chosen slim rows, parsed from their raw text.
+
+    The key and ``created_at`` were parsed for the choice and are kept as they
+    are, so a following window on the key sees the partitioning it needs.
+    """
+    already = (entity.key, "created_at")
+    cols = [F.col(c) if c in already else parse_as(F.col(RAW)[c], kind).alias(c)
+            for c, kind in entity.typed]
     tail = [F.col(RAW)] if keep_raw else []
     return best.select(*cols, "ingested_at", F.col(RAW)["source_file"].alias("source_file"),
                        *tail)
@@ -96,13 +102,24 @@ def parse_winners(best: DataFrame, entity: Entity, keep_raw: bool = False) -> Da
 
 def pick_latest(raw: DataFrame, entity: Entity, by_run: bool = False,
                 null_key_split: str | None = "ingested_at", keep_raw: bool = False) -> DataFrame:
-    """The row staging keeps per key (and per load run when ``by_run``), typed."""
+    """The row staging keeps per key (and per load run when ``by_run``), typed.
+
+    Per run, the winner is the first row of each run in a window partitioned
+    by the key alone, so history windows that follow (also partitioned by the
+    key) reuse the same shuffle. A key's rows are bounded by the load runs
+    that carry it, times the few repeats within a run.
+    """
     slim = slim_rows(raw, entity)
-    keys = [entity.key, "ingested_at"] if by_run else [entity.key]
     if by_run:
-        slim = slim.where(F.col(entity.key).isNotNull())
-    best = latest_per_key(slim, keys, arrival_order(F.col(RAW)),
-                          null_key_split=None if by_run else null_key_split)
+        w = Window.partitionBy(entity.key).orderBy(F.col("ingested_at").asc(),
+                                                   *arrival_order(F.col(RAW))[1:])
+        best = (slim.where(F.col(entity.key).isNotNull())
+                .withColumn("_prev_run", F.lag("ingested_at").over(w))
+                .where(F.col("_prev_run").isNull() | (F.col("_prev_run") != F.col("ingested_at")))
+                .drop("_prev_run"))
+    else:
+        best = latest_per_key(slim, [entity.key], arrival_order(F.col(RAW)),
+                              null_key_split=null_key_split)
     return parse_winners(best, entity, keep_raw)
 
 
