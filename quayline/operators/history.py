@@ -152,9 +152,13 @@ def scd2_fold(history: DataFrame | None, changes: DataFrame, keys: Sequence[str]
     touched = rows.select(*keys).distinct()
     if history is not None:
         rows = history.join(touched, list(keys), "left_semi").drop(VALID_TO).unionByName(rows)
-    part = list(keys) + [VALID_FROM]
-    w = Window.partitionBy(*part).orderBy(*order_by)
-    best = rows.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+    # The winner per key and sequence value is the first row of its group in a
+    # window partitioned by the key alone, so closing the intervals next reuses
+    # the same shuffle.
+    w = Window.partitionBy(*keys).orderBy(F.col(VALID_FROM).asc(), *order_by)
+    best = (rows.withColumn("_prev_from", F.lag(VALID_FROM).over(w))
+            .where(F.col("_prev_from").isNull() | (F.col("_prev_from") != F.col(VALID_FROM)))
+            .drop("_prev_from"))
     folded = close_intervals(best, keys)
     if history is None:
         return folded
