@@ -23,9 +23,13 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 _kept = _powers(1 << 16)
 
 
-def encoded(text: str | None) -> bytes:
-    """The lower-cased text in UTF-8; empty for NULL."""
-    return text.lower().encode("utf-8", "surrogatepass") if text else b""
+def encoded(text: str | None, lower: bool = True) -> bytes:
+    """The text in UTF-8, in lower case unless told otherwise; empty for NULL.
+
+    Case changes no word's boundaries in the order of words.
+    """
+    text = text or ""
+    return (text.lower() if lower else text).encode("utf-8", "surrogatepass")
 
 
 def word_spans(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
