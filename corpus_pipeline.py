@@ -25,7 +25,7 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that have no text in any learned language."""
     docs = docs.select(*COLUMNS)
-    found = identify(docs, fit_languages(docs), *COLUMNS, "text")
+    found = identify(docs, fit_languages(docs), *COLUMNS)
     return found.where(F.col("lang_pred") != UNKNOWN).select(*COLUMNS)
 
 
