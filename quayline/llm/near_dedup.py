@@ -107,9 +107,8 @@ def near_duplicates(docs: DataFrame, k: int = 5, similarity: float = 0.8, tables
 
     Texts with equal words form one class before anything is compared, so
     exact copies cost one row each. Within a bucket of equal sketch keys every
-    class is first compared with the bucket's smallest one; afterwards only
-    classes that are still in different groups are compared, so a large group
-    of near copies costs a multiple of its size, not of its square.
+    class is compared with the bucket's smallest one only, so a large group
+    costs a multiple of its size, not of its square.
 
     Letter case, punctuation and white space don't count. A text that is NULL
     or has no words is a group of its own, as is every row without a
@@ -133,21 +132,30 @@ def near_duplicates(docs: DataFrame, k: int = 5, similarity: float = 0.8, tables
     links = _verified(docs, first, k, similarity)
 
     groups = stored(components(links, "a", "b"), "groups")
-    placed = stored(
-        members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        .select("key", "doc_id", "n_words", "hub", F.coalesce("component", "doc_id").alias("g")),
-        "placed")
-    # Members outside their hub's group may still have near copies in the bucket.
-    hub_group = groups.select(F.col("node").alias("hub"), F.col("component").alias("hub_g"))
-    strays = stored(placed.join(hub_group, "hub", "left")
-                    .where(F.col("g") != F.coalesce("hub_g", "hub"))
-                    .select("key", F.col("doc_id").alias("b"), F.col("n_words").alias("n_b"),
-                            F.col("g").alias("g_b")), "strays")
-    rest = (placed.join(strays, "key")
-            .where((F.col("g") != F.col("g_b")) & (F.col("doc_id") != F.col("hub"))
-                   & (F.least("n_words", "n_b") >= similarity * F.greatest("n_words", "n_b")))
-            .select(F.least("doc_id", "b").alias("a"), F.greatest("doc_id", "b").alias("b"))
-            .distinct())
+    # Texts that share only a common passage crowd some buckets, where a hub can hide
+    # links between others. Members outside their hub's group meet again in buckets
+    # of two tables at once, which such passages hardly ever fill.
+    own = groups.withColumnRenamed("node", "doc_id")
+    hub_group = groups.select(F.col("node").alias("hub"), F.col("component").alias("hub_group"))
+    crowded = stored(
+        members.join(own, "doc_id", "left").join(hub_group, "hub", "left")
+        .where(F.coalesce("component", "doc_id") != F.coalesce("hub_group", "hub"))
+        .select("key").distinct(), "crowded")
+    again = members.join(crowded, "key", "left_semi").select("doc_id").distinct()
+    both = F.transform(F.sequence(F.lit(0), F.lit(3 * tables - 1)), lambda i: F.xxhash64(
+        F.col("keys")[i % tables], F.col("keys")[((i + 1 + F.floor(i / tables)) % tables).cast("int")]))
+    narrow = stored(
+        classes.join(stored(again, "again"), "doc_id").join(own, "doc_id", "left")
+        .select("doc_id", "n_words", F.coalesce("component", "doc_id").alias("g"),
+                F.explode(both).alias("key")), "narrow")
+    heads = stored(narrow.groupBy("key").agg(
+        F.min(F.struct(F.col("doc_id").alias("a"), F.col("g").alias("g_a"),
+                       F.col("n_words").alias("n_a"))).alias("r"), F.min("g").alias("low"), F.max("g").alias("high"))
+        .where("low < high").select("key", "r.*"), "heads")
+    rest = (narrow.join(heads, "key").where(
+        (F.col("g") != F.col("g_a"))
+        & (F.least("n_words", "n_a") >= similarity * F.greatest("n_words", "n_a")))
+        .select("a", F.col("doc_id").alias("b")).distinct())
     more = _verified(docs, stored(rest, "pairs"), k, similarity)
     groups = components(links.union(more), "a", "b")
 
