@@ -59,9 +59,9 @@ def top_inner_products(queries: DataFrame, data: DataFrame, k: int = 20,
                        group_rows: int = 1024, most_pivots: int = 4096) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: the ``k`` highest scores of every query, exactly.
 
-    Both tables hold ``(id, v)``, with ``v`` an array of longs. A row whose id
-    is the query's own is no candidate; ties go to the smaller id; repeated
-    rows count once. Pivots are at most ``most_pivots`` of the queries, about
+    Both tables hold ``(id, v)``, with ids that don't repeat and ``v`` an array
+    of longs. A row whose id is the query's own is no candidate; ties go to the
+    smaller id. Pivots are at most ``most_pivots`` of the queries, about
     one for every ``group_rows``. Groups and data meet slice by slice, so a
     crowded region costs more tasks, not larger ones.
     """
@@ -129,9 +129,12 @@ def top_inner_products(queries: DataFrame, data: DataFrame, k: int = 20,
 
 def whole_numbers(df: DataFrame, id_col: str = "vec_id", vec_col: str = "embedding",
                   scale: int = 64) -> DataFrame:
-    """``(id, v)`` with every component ``x`` as ``floor(scale * x)``; unusable vectors are left out."""
-    return usable(df, id_col, vec_col).select(
-        "id", F.transform("v", lambda x: F.floor(x.cast("double") * scale)).alias("v"))
+    """``(id, v)`` with every component ``x`` as ``floor(scale * x)``; unusable vectors are left out.
+
+    Of rows that repeat an id, the one with the greatest vector counts.
+    """
+    whole = F.transform("v", lambda x: F.floor(x.cast("double") * scale))
+    return usable(df, id_col, vec_col).groupBy("id").agg(F.max(whole).alias("v"))
 
 
 def nearest_embeddings(spark, folder: str) -> DataFrame:
