@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from quayline.functions.parsing import trimmed
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -47,4 +49,4 @@ def coalesce_default(c: Column | str, default) -> Column:
 
 def trim_upper(c: Column | str) -> Column:
     """Strip white space at both ends and upper-case by Unicode rules; inner spaces stay."""
-    return F.upper(F.regexp_replace(_col(c), r"^\s+|\s+$", ""))
+    return F.upper(trimmed(c))

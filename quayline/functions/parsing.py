@@ -1,6 +1,6 @@
 """Parsers from raw feed text to typed columns.
 
-Every parser trims surrounding spaces, accepts only the plain shape of its
+Every parser trims surrounding white space, accepts only the plain shape of its
 type and returns NULL for anything else, so a bad value never fails a load.
 All of them are built-in Spark expressions and stay inside whole-stage code
 generation. ``strict_cast`` keeps the ANSI behaviour (bad text raises) for
@@ -24,28 +24,39 @@ ISO_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}(:[0-9]{2}([.]
 KINDS = ("text", "bigint", "int", "double", "date", "timestamp", "boolean")
 
 
+# White space of Unicode: ASCII controls and space, next line, no-break spaces,
+# spaces of set widths, line and paragraph separators, ideographic space.
+WHITE_SPACE = ("\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007"
+               "\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000")
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def trimmed(c: Column | str) -> Column:
+    """The text without white space of any kind at either end."""
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
+
+
 def parse_bigint(c: Column | str) -> Column:
-    t = F.trim(_col(c))
+    t = trimmed(c)
     return F.when(t.rlike(WHOLE_NUMBER), t.try_cast("bigint"))
 
 
 def parse_int(c: Column | str) -> Column:
-    t = F.trim(_col(c))
+    t = trimmed(c)
     return F.when(t.rlike(WHOLE_NUMBER), t.try_cast("int"))
 
 
 def parse_double(c: Column | str) -> Column:
-    t = F.trim(_col(c))
+    t = trimmed(c)
     return F.when(t.rlike(PLAIN_DECIMAL), t.try_cast("double"))
 
 
 def parse_date(c: Column | str) -> Column:
     """A real calendar day in yyyy-mm-dd; impossible days such as 2026-02-30 give NULL."""
-    t = F.trim(_col(c))
+    t = trimmed(c)
     return F.when(t.rlike(ISO_DATE), t.try_cast("date"))
 
 
@@ -56,7 +67,7 @@ def parse_timestamp(c: Column | str) -> Column:
     is checked, seconds are added when missing and a ``Z`` marks the text as
     UTC, so the instant does not depend on ``spark.sql.session.timeZone``.
     """
-    t = F.trim(_col(c))
+    t = trimmed(c)
     with_seconds = F.when(F.length(t) == 16, F.concat(t, F.lit(":00"))).otherwise(t)
     return F.when(t.rlike(ISO_TIMESTAMP), F.concat(with_seconds, F.lit("Z")).try_cast("timestamp"))
 
@@ -68,7 +79,7 @@ def utc_instant(text: str) -> Column:
 
 def parse_boolean(c: Column | str) -> Column:
     """``true`` or ``false`` in any letter case; anything else is NULL."""
-    t = F.lower(F.trim(_col(c)))
+    t = F.lower(trimmed(c))
     return F.when(t == "true", F.lit(True)).when(t == "false", F.lit(False))
 
 

@@ -64,7 +64,7 @@ def interval_problems(snapshot: str, hist: DataFrame, current: DataFrame,
         F.count_if(F.col(VALID_TO).isNull()).alias("_open"),
         F.count_if(F.col("_prev_open") | (F.col("_prev_to") > F.col(VALID_FROM))).alias("_overlap"),
         F.count_if(F.col(VALID_TO).isNotNull() & F.col("_next_from").isNotNull()
-                   & (F.col(VALID_TO) < F.col("_next_from"))).alias("_gap"),
+                   & (F.col(VALID_TO) != F.col("_next_from"))).alias("_gap"),
         F.count_if(F.col(VALID_TO).isNotNull() & (F.col(VALID_TO) <= F.col(VALID_FROM)))
         .alias("_empty"),
         F.count_if(F.col(VALID_TO).isNotNull() & F.col("_next_from").isNull()).alias("_gap_end"),

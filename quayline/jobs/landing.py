@@ -24,12 +24,6 @@ def first_arrivals(landing: DataFrame) -> DataFrame:
             .where("_rn = 1").drop("_rn"))
 
 
-def latest_arrivals(landing: DataFrame) -> DataFrame:
-    """The content a folder holds for each path: latest ``arrived_at``, then ``file_id``."""
-    w = Window.partitionBy("path").orderBy(F.col("arrived_at").desc(), F.col("file_id").desc())
-    return landing.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
-
-
 def landing_header_drift(spark: SparkSession, folder: str) -> DataFrame:
     """CSV arrivals whose header misses, adds or reorders expected columns."""
     files = csv_arrivals(read_table(spark, folder, "landing_files")).select(

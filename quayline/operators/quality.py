@@ -8,23 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayline.functions.parsing import parse_double
 
 
-def check_not_null(df: DataFrame, col: str) -> DataFrame:
-    """Rows whose ``col`` is NULL."""
-    return df.where(F.col(col).isNull())
-
-
-def check_unique(df: DataFrame, col: str) -> DataFrame:
-    """Non-NULL values of ``col`` carried by more than one row, with their count."""
-    return (df.where(F.col(col).isNotNull()).groupBy(col)
-            .agg(F.count(F.lit(1)).alias("occurrences")).where(F.col("occurrences") > 1))
-
-
 def key_test_counts(model: str, df: DataFrame, col: str) -> DataFrame:
     """Failures of the not-NULL and unique tests on one model's key, as two rows.
 
@@ -87,7 +76,7 @@ def expectation_counts(dataset: str, df: DataFrame, rules: Mapping[str, Column])
 def check_relationships(child: DataFrame, col: str, parent: DataFrame, key: str) -> DataFrame:
     """Child rows whose non-NULL ``col`` matches no parent ``key``."""
     parent_keys = parent.select(F.col(key).alias("_parent_key")).where(
-        F.col("_parent_key").isNotNull()).distinct()
+        F.col("_parent_key").isNotNull())
     return (child.where(F.col(col).isNotNull())
             .join(parent_keys, F.col(col) == F.col("_parent_key"), "left_anti"))
 
@@ -98,30 +87,37 @@ def exact_duplicates(df: DataFrame) -> DataFrame:
             .where(F.col("copies") > 1))
 
 
-def check_track_parity(a: DataFrame, b: DataFrame, key: str,
-                       float_digits: int = 9) -> DataFrame:
+def check_track_parity(a: DataFrame, b: DataFrame, key: str, tolerance: float = 1e-12) -> DataFrame:
     """Rows on one side only (or more often on one side), over the common columns.
 
-    Doubles are compared after rounding to ``float_digits`` significant
-    decimals so the tracks may differ by float noise only.
+    NULL equals NULL, and doubles are equal within ``tolerance`` of the larger
+    one. Rows that agree in all other columns are paired in the order of their
+    doubles.
     """
+    types = dict(a.dtypes)
     common = [c for c in a.columns if c in b.columns]
-
-    def canon(df: DataFrame) -> DataFrame:
-        cols = []
-        for f in df.select(*common).schema.fields:
-            if f.dataType.typeName() == "double":
-                cols.append(F.round(F.col(f.name), float_digits).alias(f.name))
-            else:
-                cols.append(F.col(f.name))
-        return df.select(*cols)
-
-    ca, cb = canon(a), canon(b)
-    only_a = ca.exceptAll(cb).select(F.lit("sql_only").alias("side"),
-                                     F.col(key).cast("string").alias("key_text"))
-    only_b = cb.exceptAll(ca).select(F.lit("stream_only").alias("side"),
-                                     F.col(key).cast("string").alias("key_text"))
-    return only_a.unionByName(only_b)
+    doubles = [c for c in common if types[c] == "double"]
+    exact = F.struct(*[F.col(c) for c in common if c not in doubles]).alias("_exact")
+
+    def numbered(df: DataFrame, side: str) -> DataFrame:
+        order = Window.partitionBy("_exact").orderBy(*doubles or [F.lit(0)])
+        return df.select(exact, *doubles).select(
+            "_exact", F.row_number().over(order).alias("_n"), F.struct(
+                F.lit(side).alias("side"), F.col("_exact")[key].cast("string").alias("key_text"),
+                *doubles).alias(side))
+
+    left, right = "sql_only", "stream_only"
+    joined = numbered(a, left).join(numbered(b, right), ["_exact", "_n"], "full_outer")
+    same = F.lit(True)
+    for c in doubles:
+        x, y = F.col(left)[c], F.col(right)[c]
+        near = F.abs(x - y) <= tolerance * F.greatest(F.abs(x), F.abs(y))
+        same = same & (x.eqNullSafe(y) | F.coalesce(near, F.lit(False)))
+    named = [F.struct(F.col(s)["side"].alias("side"), F.col(s)["key_text"].alias("key_text"))
+             for s in (left, right)]
+    apart = joined.where(F.col(left).isNull() | F.col(right).isNull() | ~same)
+    return (apart.select(F.explode(F.array(*named)).alias("r")).select("r.*")
+            .where(F.col("side").isNotNull()))
 
 
 def reconcile_counts(counts: Sequence[tuple[str, DataFrame, Column | None]]) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -56,10 +57,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not root:
         root = tempfile.mkdtemp(prefix="quayline-")
         spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    # Spark reports its files as file:///..., and file names are matched with this root.
+    return re.sub("^file:/(?!/)", "file:///", root.rstrip("/"))
 
 
 def workspace(spark: SparkSession, name: str) -> str:

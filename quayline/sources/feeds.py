@@ -21,7 +21,3 @@ def read_feed(spark: SparkSession, folder: str, entity: Entity) -> DataFrame:
     """The raw feed of ``entity``: business columns as text plus audit columns."""
     df = read_table(spark, folder, entity.feed)
     return df.withColumn("ingested_at", F.col("ingested_at").cast("timestamp"))
-
-
-def read_feeds(spark: SparkSession, folder: str, entities) -> dict[str, DataFrame]:
-    return {e.name: read_feed(spark, folder, e) for e in entities}

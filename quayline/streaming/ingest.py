@@ -18,6 +18,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from urllib.parse import urlparse
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -49,7 +50,7 @@ class IngestSpec:
 def _source_file(spec: IngestSpec):
     path = F.col("_metadata.file_path")
     if spec.logical_root:
-        root = spec.logical_root.rstrip("/")
+        root = urlparse(spec.logical_root).path.rstrip("/")
         return F.regexp_replace(path, "^.*?" + re.escape(root), "")
     return path
 

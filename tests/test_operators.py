@@ -38,23 +38,23 @@ def listing_feed(spark, rows):
 @pytest.fixture(scope="module")
 def odd_listings(spark):
     rows = [
-        listing_row("1", "West Lisafort", "2026-01-01 10:00", 0),
-        listing_row("2", "Sydney", "2026-01-01 10:00", 0),
+        listing_row("1", "Oldmere", "2026-01-01 10:00", 0),
+        listing_row("2", "Tallow Bay", "2026-01-01 10:00", 0),
         listing_row(None, "Nowhere", "2026-01-01 10:00", 0),
         listing_row("x1", "Bad key", "2026-01-01 10:00", 0),
-        listing_row("1", "Melbourne", "2026-09-30 14:25", 1),
-        listing_row("1", "perth", "2026-10-30 14:25", 1),       # later created_at wins in the run
-        listing_row("2", "Sydney", "2026-01-01 10:00", 1, price="85"),   # tracked change
-        listing_row("2", "Sydney", "2026-01-01 10:00", 1, price="85"),   # exact repeat
-        listing_row(" 3", "Hobart", "2026-02-01 00:00", 1),
-        listing_row("3", "Darwin", "2026-02-01 00:00", 1),       # tie broken by raw text
+        listing_row("1", "Fernhithe", "2026-08-12 09:40", 1),
+        listing_row("1", "quillon", "2026-08-19 17:05", 1),       # later created_at wins in the run
+        listing_row("2", "Tallow Bay", "2026-01-01 10:00", 1, price="85"),   # tracked change
+        listing_row("2", "Tallow Bay", "2026-01-01 10:00", 1, price="85"),   # exact repeat
+        listing_row(" 3", "Ostrel", "2026-02-01 00:00", 1),
+        listing_row("3", "Deeping", "2026-02-01 00:00", 1),       # tie broken by raw text
         listing_row(None, "Nowhere", "2026-03-01 10:00", 2),
-        listing_row("1", "Brisbane", "2026-10-31 00:00", 2),
-        listing_row("2", "Sydney", "2026-01-01 10:00", 2, host="151", price="85"),  # untracked change
-        listing_row("1", "Brisbane", "2025-01-01 00:00", 3),     # stale business version
+        listing_row("1", "Marsk", "2026-08-21 00:00", 2),
+        listing_row("2", "Tallow Bay", "2026-01-01 10:00", 2, host="388", price="85"),  # untracked change
+        listing_row("1", "Marsk", "2025-01-01 00:00", 3),     # stale business version
         listing_row("4", None, None, 3, price="n/a"),
         listing_row("4", None, "2026-05-01T08:00:00", 4, price=" 120 "),
-        listing_row("1", "Perth", "2026-11-05 00:00", 5),
+        listing_row("1", "Quillon", "2026-08-28 00:00", 5),
     ]
     return listing_feed(spark, rows)
 
@@ -80,11 +80,11 @@ def test_catch_up_equals_run_by_run(spark, odd_listings):
 def test_staging_choices(spark, odd_listings):
     rows = {r["listing_id"]: r for r in models.staging(odd_listings, LISTINGS).collect()
             if r["listing_id"] is not None}
-    assert rows[1]["city"] == "Perth"
-    assert rows[3]["city"] == "Darwin"           # '3' sorts after ' 3' as raw text
+    assert rows[1]["city"] == "Quillon"
+    assert rows[3]["city"] == "Deeping"           # '3' sorts after ' 3' as raw text
     assert rows[4]["price_per_night"] == 120.0
     assert rows[4]["created_at"] == dt.datetime(2026, 5, 1, 8, 0)
-    assert rows[2]["host_id"] == 151
+    assert rows[2]["host_id"] == 388
 
 
 def test_snapshot_replay_equals_stateful_runs(spark, odd_listings):
@@ -97,7 +97,7 @@ def test_snapshot_replay_equals_stateful_runs(spark, odd_listings):
     replay = models.snapshot_replay(odd_listings, LISTINGS)
     assert_same_rows(spark_rows(hist.select(*replay.columns)), spark_rows(replay), "snapshot")
     versions = {r[0]: r[1] for r in replay.groupBy("listing_id").count().collect()}
-    assert versions[1] == 4 and versions[2] == 2  # run 3 repeats Brisbane: no new version
+    assert versions[1] == 4 and versions[2] == 2  # run 3 repeats Marsk: no new version
 
 
 def test_every_other_run_snapshot(spark, odd_listings):
@@ -142,31 +142,31 @@ def test_change_folds_ignore_order_and_replays(spark, odd_listings):
 
 
 def test_listing_update_sequence(spark):
-    """Listing 1 moves city across four batches; 501 and 502 arrive new."""
-    base = [listing_row("1", "West Lisafort", "2026-01-01 00:00", 0)]
+    """Listing 1 moves city across four batches; 77 and 78 arrive new."""
+    base = [listing_row("1", "Oldmere", "2026-01-01 00:00", 0)]
     batches = [
-        [listing_row("1", "Melbourne", "2026-09-30 14:25", 1),
-         listing_row("501", "Sydney", "2026-09-30 14:25", 1, price="140", host="91")],
-        [listing_row("1", "Melbourne", "2026-09-30 14:25", 2),
-         listing_row("501", "Sydney", "2026-09-30 14:25", 2, price="140", host="91"),
-         listing_row("1", "perth", "2026-10-30 14:25", 2)],
-        [listing_row("502", "Sydney", "2026-11-03 10:00", 3, price="140", host="91"),
-         listing_row("1", "Brisbane", "2026-10-31 10:00", 3)],
-        [listing_row("1", "Perth", "2026-11-05 10:00", 4)],
+        [listing_row("1", "Fernhithe", "2026-08-12 09:40", 1),
+         listing_row("77", "Tallow Bay", "2026-08-12 09:40", 1, price="165", host="412")],
+        [listing_row("1", "Fernhithe", "2026-08-12 09:40", 2),
+         listing_row("77", "Tallow Bay", "2026-08-12 09:40", 2, price="165", host="412"),
+         listing_row("1", "quillon", "2026-08-19 17:05", 2)],
+        [listing_row("78", "Tallow Bay", "2026-08-25 10:00", 3, price="165", host="412"),
+         listing_row("1", "Marsk", "2026-08-21 10:00", 3)],
+        [listing_row("1", "Quillon", "2026-08-28 10:00", 4)],
     ]
     all_rows = base + [r for b in batches for r in b]
     raw = listing_feed(spark, all_rows)
     every = models.snapshot_replay(raw, LISTINGS)
     counts = {r[0]: r[1] for r in every.groupBy("listing_id").count().collect()}
-    assert counts == {1: 5, 501: 1, 502: 1}
+    assert counts == {1: 5, 77: 1, 78: 1}
     silver = {r["listing_id"]: r for r in
               models.silver(models.staging(raw, LISTINGS), LISTINGS).collect()}
-    assert silver[1]["city"] == "Perth" and silver[1]["price_per_night_tag"] == "low"
-    assert silver[501]["price_per_night_tag"] == "medium"
+    assert silver[1]["city"] == "Quillon" and silver[1]["price_per_night_tag"] == "low"
+    assert silver[77]["price_per_night_tag"] == "medium"
     dims = {r[0]: r[1] for r in models.dimension_replay(raw, LISTINGS)
             .groupBy("listing_id").count().collect()}
-    assert dims[501] == 2
-    # Skipping the snapshot after the second batch leaves no 'perth' version: four versions.
+    assert dims[77] == 2
+    # Skipping the snapshot after the second batch leaves no 'quillon' version: four versions.
     hist = None
     for i, run in enumerate(RUNS[:5]):
         if i == 2:
@@ -176,7 +176,7 @@ def test_listing_update_sequence(spark):
         hist = snapshot_check(hist, cur, ["listing_id"], LISTINGS.tracked,
                               F.lit(run).cast("timestamp")).checkpoint()
     ones = hist.where("listing_id = 1").collect()
-    assert len(ones) == 4 and "perth" not in {r["city"] for r in ones}
+    assert len(ones) == 4 and "quillon" not in {r["city"] for r in ones}
 
 
 def test_parsers_and_tags(spark):
@@ -213,9 +213,9 @@ def test_parsers_and_tags(spark):
 
 # Made-up CSV bodies for the test: drifted headers, quoted commas, CRLF, short and long lines.
 BODIES = [
-    "listing_id,host_id,city\n1,2,Perth\n3,,\"Ho, bart\"\n",
+    "listing_id,host_id,city\n1,2,Quillon\n3,,\"Ho, bart\"\n",
     "city,listing_id,amenities\r\n\"Say \"\"hi\"\"\",7,\"{\"\"a\"\":1}\"\r\n8\r\n",
-    "listing_id,city\n9,Darwin,extra,more\n\n10,Cairns",
+    "listing_id,city\n9,Deeping,extra,more\n\n10,Cairns",
     "listing_id,host_id,city\n",
 ]
 
