@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayline.functions.parsing import utc_instant
+from quayline.functions.parsing import parse_as, utc_instant
 from quayline.operators.incremental import incremental_filter, run_log
 from quayline.operators.ranking import positions
 from quayline.operators.relational import (
@@ -152,19 +152,20 @@ def stg_bookings_run_log(spark: SparkSession, folder: str) -> DataFrame:
 
 def key_lookup_across_layers(spark: SparkSession, folder: str,
                              keys: tuple[int, ...] = (4242424,)) -> DataFrame:
-    """Trace listing 4242424 and the smallest staged listing through every layer."""
-    from quayline.functions.parsing import parse_as
+    """Trace listing 4242424 and the smallest staged listing through every layer.
 
-    raw = read_feed(spark, folder, LISTINGS)
+    Every layer treats each key by itself, so only the raw rows of these
+    listings are taken through them.
+    """
+    feed = read_feed(spark, folder, LISTINGS)
+    key = parse_as("listing_id", "bigint")
+    raw = feed.where(key.isin(*keys) | (key == feed.select(F.min(key)).scalar()))
     stg = models.staging(raw, LISTINGS)
     slv = models.silver(stg, LISTINGS, staging_unique=True)
     snap = models.snapshot_replay(raw, LISTINGS)
-    smallest = stg.agg(F.min("listing_id").alias("listing_id"))
-    wanted = (spark.createDataFrame([(k,) for k in keys], "listing_id bigint")
-              .unionByName(smallest).where(F.col("listing_id").isNotNull()).distinct())
     null_ts = F.lit(None).cast("timestamp")
     raw_rows = raw.select(
-        F.lit("raw").alias("layer"), parse_as("listing_id", "bigint").alias("listing_id"),
+        F.lit("raw").alias("layer"), key.alias("listing_id"),
         F.col("city"), parse_as("price_per_night", "double").alias("price_per_night"),
         parse_as("created_at", "timestamp").alias("created_at"), F.col("ingested_at"),
         null_ts.alias("valid_from"), null_ts.alias("valid_to"))
@@ -175,11 +176,8 @@ def key_lookup_across_layers(spark: SparkSession, folder: str,
                          F.col("valid_from") if with_validity else null_ts.alias("valid_from"),
                          F.col("valid_to") if with_validity else null_ts.alias("valid_to"))
 
-    allrows = (raw_rows.unionByName(layer(stg, "staging")).unionByName(layer(slv, "silver"))
-               .unionByName(layer(snap, "snapshot", True)))
-    return allrows.join(wanted, "listing_id", "left_semi").select(
-        "layer", "listing_id", "city", "price_per_night", "created_at", "ingested_at",
-        "valid_from", "valid_to")
+    return (raw_rows.unionByName(layer(stg, "staging")).unionByName(layer(slv, "silver"))
+            .unionByName(layer(snap, "snapshot", True)))
 
 
 def lookup(spark: SparkSession, folder: str, listing_ids) -> DataFrame:

@@ -57,28 +57,20 @@ def null_key_rows(spark: SparkSession, folder: str) -> DataFrame:
 def typed_value_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Non-NULL raw values that typing rejects, per feed and column, with counts.
 
-    One pass per feed: rows with any rejected value (a small share) are kept,
-    each yields its rejected ``(column, value)`` pairs, and the pairs are
-    counted with a partial (map-side) aggregation.
+    Every column is read and checked on its own: together they read what one
+    scan of the feed would, and each check stays small enough to be compiled.
     """
     parts = []
     for e in FEEDS:
         raw = read_feed(spark, folder, e)
-        checked = [(c, k) for c, k in e.typed if k != "text"]
-        bad = {c: F.col(c).isNotNull() & parse_as(c, k).isNull() for c, k in checked}
-        any_bad = F.lit(False)
-        for cond in bad.values():
-            any_bad = any_bad | cond
-        pairs = F.array(*[F.when(bad[c], F.struct(F.lit(c).alias("column_name"),
-                                                  F.col(c).alias("raw_value")))
-                          for c, _ in checked])
-        rejects = (raw.where(any_bad)
-                   .select(F.explode(F.filter(pairs, lambda x: x.isNotNull())).alias("r"))
-                   .select("r.column_name", "r.raw_value"))
-        parts.append(rejects.groupBy("column_name", "raw_value")
-                     .agg(F.count(F.lit(1)).alias("occurrences"))
-                     .select(F.lit(e.feed).alias("feed"), "column_name", "raw_value", "occurrences"))
-    return _union(parts)
+        for column, kind in e.typed:
+            if kind != "text":
+                value = F.col("raw_value")
+                parts.append(raw.select(F.lit(e.feed).alias("feed"), F.lit(column).alias("column_name"),
+                                        F.col(column).alias("raw_value"))
+                             .where(value.isNotNull() & parse_as(value, kind).isNull()))
+    return (_union(parts).groupBy("feed", "column_name", "raw_value")
+            .agg(F.count(F.lit(1)).alias("occurrences")))
 
 
 def exact_duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -221,23 +213,22 @@ def layer_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def late_row_overwrites(spark: SparkSession, folder: str) -> DataFrame:
-    """Bookings whose kept row is older in business time than another row of the key."""
-    raw = read_feed(spark, folder, BOOKINGS)
-    stg = models.staging(raw, BOOKINGS).where(F.col("booking_id").isNotNull())
-    feed = raw.where(F.col("booking_id").isNotNull()).select(
-        "booking_id", parse_as("created_at", "timestamp").alias("ca"), "ingested_at")
-    newest = feed.groupBy("booking_id").agg(F.max("ca").alias("newest_created_at"))
-    first_seen = (feed.join(newest, "booking_id")
-                  .where(F.col("ca") == F.col("newest_created_at"))
-                  .groupBy("booking_id", "newest_created_at")
-                  .agg(F.min("ingested_at").alias("newest_ingested_at")))
-    kept = stg.select("booking_id", F.col("created_at").alias("kept_created_at"),
-                      F.col("ingested_at").alias("kept_ingested_at"))
-    return (kept.join(first_seen, "booking_id")
-            .where((F.col("newest_created_at") > F.col("kept_created_at"))
-                   | (F.col("kept_created_at").isNull() & F.col("newest_created_at").isNotNull()))
-            .select("booking_id", "kept_created_at", "kept_ingested_at",
-                    "newest_created_at", "newest_ingested_at"))
+    """Bookings whose kept row is older in business time than another row of the key.
+
+    One aggregation finds both rows: the kept one arrived last, the newest one
+    has the latest ``created_at`` and, among equals, arrived first.
+    """
+    created, arrived = F.col("created_at"), F.col("ingested_at")
+    rows = read_feed(spark, folder, BOOKINGS).where(F.col("booking_id").isNotNull()).select(
+        "booking_id", parse_as("created_at", "timestamp").alias("created_at"), "ingested_at")
+    both = rows.groupBy("booking_id").agg(
+        F.max(F.struct(arrived, created)).alias("kept"),
+        F.max(F.struct(created, (-F.unix_micros(arrived)).alias("earliest"))).alias("newest"))
+    kept, newest = F.col("kept.created_at"), F.col("newest.created_at")
+    return both.where((newest > kept) | (kept.isNull() & newest.isNotNull())).select(
+        "booking_id", kept.alias("kept_created_at"), F.col("kept.ingested_at").alias("kept_ingested_at"),
+        newest.alias("newest_created_at"),
+        F.timestamp_micros(-F.col("newest.earliest")).alias("newest_ingested_at"))
 
 
 __all__ = [
