@@ -2,7 +2,7 @@
 
 A snapshot runs after every load run of a feed. Rebuilding the whole history
 replays all runs in one pass per entity (see ``quayline.operators.history``);
-a scheduled pipeline instead calls the stateful snapshot operator once per run.
+a stored history is continued through the load runs that came after it.
 """
 
 from __future__ import annotations
@@ -13,20 +13,33 @@ from pyspark.sql import functions as F
 from quayline.operators.history import VALID_FROM, VALID_TO, as_of
 from quayline.plans import models
 from quayline.plans.entities import HOSTS, LISTINGS, Entity
+from quayline.plans.pipeline import SqlTrack
 from quayline.plans.runs import load_runs
+from quayline.session import workspace
 from quayline.sources.feeds import read_feed
 
 AS_OF_INSTANT = "2026-07-01 00:00:00"
 
 
-def hosts_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """Host versions opened when name, superhost flag, response rate or tier change."""
-    return models.snapshot_replay(read_feed(spark, folder, HOSTS), HOSTS)
+def _stored_snapshot(spark: SparkSession, folder: str, entity: Entity, root: str | None) -> DataFrame:
+    track = SqlTrack(spark, root or workspace(spark, "snapshots"))
+    return track.snapshot_runs(read_feed(spark, folder, entity), entity)
 
 
-def listings_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """Listing versions opened when price, tier, room, size or place change."""
-    return models.snapshot_replay(read_feed(spark, folder, LISTINGS), LISTINGS)
+def hosts_snapshot(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Host versions opened when name, superhost flag, response rate or tier change.
+
+    The history is kept under ``root``; a later run with it adds newer load runs only.
+    """
+    return _stored_snapshot(spark, folder, HOSTS, root)
+
+
+def listings_snapshot(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Listing versions opened when price, tier, room, size or place change.
+
+    The history is kept under ``root``; a later run with it adds newer load runs only.
+    """
+    return _stored_snapshot(spark, folder, LISTINGS, root)
 
 
 def listings_snapshot_by_update_time(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,16 +53,6 @@ def listings_snapshot_alternate_runs(spark: SparkSession, folder: str) -> DataFr
     return models.snapshot_replay_every_other(raw, LISTINGS, load_runs(raw))
 
 
-def dim_hosts(spark: SparkSession, folder: str) -> DataFrame:
-    """Host dimension: one version per host and arrival (batch replay of the change fold)."""
-    return models.dimension_replay(read_feed(spark, folder, HOSTS), HOSTS)
-
-
-def dim_listings(spark: SparkSession, folder: str) -> DataFrame:
-    """Listing dimension: one version per listing and arrival (batch replay of the change fold)."""
-    return models.dimension_replay(read_feed(spark, folder, LISTINGS), LISTINGS)
-
-
 def interval_problems(snapshot: str, hist: DataFrame, current: DataFrame,
                       entity: Entity) -> DataFrame:
     """Per key: open_count, overlap, gap, empty and stale_open problems of one history."""
@@ -100,7 +103,7 @@ def snapshot_interval_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def listing_version_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per listing: versions, first appearance, city moves, and current city and price."""
-    hist = listings_snapshot(spark, folder)
+    hist = models.snapshot_replay(read_feed(spark, folder, LISTINGS), LISTINGS)
     w = Window.partitionBy("listing_id").orderBy(VALID_FROM)
     marked = hist.withColumn("_prev_city", F.lag(F.struct("city")).over(w))
     moved = F.col("_prev_city").isNotNull() & ~F.struct("city").eqNullSafe(F.col("_prev_city"))
@@ -118,7 +121,7 @@ def listing_version_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def host_tier_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Every change of a host's response-rate tier between consecutive versions."""
-    hist = hosts_snapshot(spark, folder)
+    hist = models.snapshot_replay(read_feed(spark, folder, HOSTS), HOSTS)
     w = Window.partitionBy("host_id").orderBy(VALID_FROM)
     prev = (hist.withColumn("from_tag", F.lag("response_rate_tag").over(w))
             .withColumn("from_rate", F.lag("response_rate").over(w))
@@ -131,6 +134,6 @@ def host_tier_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def listings_as_of(spark: SparkSession, folder: str, instant: str = AS_OF_INSTANT) -> DataFrame:
     """Every listing as it stood at ``instant``, from its recorded history."""
-    hist = listings_snapshot(spark, folder)
+    hist = models.snapshot_replay(read_feed(spark, folder, LISTINGS), LISTINGS)
     cols = [c for c in LISTINGS.silver_columns() if c not in ("ingested_at", "source_file")]
     return as_of(hist, instant).select(*cols, VALID_FROM, VALID_TO)

@@ -1,7 +1,10 @@
 """Jobs over the batch layers: staging, silver, marts and the look-ups built on them.
 
 Each job takes a session and the folder holding the raw feeds and returns a
-lazy DataFrame. Load runs are the distinct ``ingested_at`` values of a feed;
+DataFrame. Jobs named after a table also store it, by layer, under ``root``:
+run again with the same ``root``, staging and silver read only newer load runs
+and merge them by key, while marts are rebuilt in full. Without a ``root`` they
+start a new one in the session's shared working folder. Load runs are the distinct ``ingested_at`` values of a feed;
 building a layer from scratch applies all of them in one incremental step,
 which equals applying them one after another.
 """
@@ -13,6 +16,7 @@ from pyspark.sql import functions as F
 
 from quayline.functions.parsing import parse_as, utc_instant
 from quayline.operators.incremental import incremental_filter, run_log
+from quayline.operators.quality import key_test_counts
 from quayline.operators.ranking import positions
 from quayline.operators.relational import (
     filter_by_flag,
@@ -23,6 +27,8 @@ from quayline.operators.relational import (
 )
 from quayline.plans import models
 from quayline.plans.entities import BOOKINGS, HOSTS, LISTINGS, Entity
+from quayline.plans.pipeline import SqlTrack
+from quayline.session import workspace
 from quayline.sources.feeds import read_feed
 
 CUTOFF = "2026-07-01 00:00:00"
@@ -36,73 +42,98 @@ def _silver(spark: SparkSession, folder: str, entity: Entity) -> DataFrame:
     return models.silver(_stg(spark, folder, entity), entity, staging_unique=True)
 
 
-def stg_bookings(spark: SparkSession, folder: str) -> DataFrame:
+def _track(spark: SparkSession, root: str | None) -> SqlTrack:
+    return SqlTrack(spark, root or workspace(spark, "layers"))
+
+
+def _stored_stg(spark: SparkSession, folder: str, entity: Entity, root: str | None) -> DataFrame:
+    track, name = _track(spark, root), f"stg_{entity.name}"
+    return track.write("staging", name, models.staging(
+        read_feed(spark, folder, entity), entity, track.read("staging", name)))
+
+
+def _stored_silver(spark: SparkSession, folder: str, entity: Entity, root: str | None) -> DataFrame:
+    track, name = _track(spark, root), f"silver_{entity.name}"
+    done = track.read("silver", name)
+    new = models.staging(incremental_filter(read_feed(spark, folder, entity), done), entity)
+    return track.write("silver", name, models.silver(new, entity, done, staging_unique=True))
+
+
+def stg_bookings(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Typed bookings, latest row per booking_id across all load runs."""
-    return _stg(spark, folder, BOOKINGS)
+    return _stored_stg(spark, folder, BOOKINGS, root)
 
 
-def stg_hosts(spark: SparkSession, folder: str) -> DataFrame:
+def stg_hosts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Typed hosts, latest row per parsed host_id across all load runs."""
-    return _stg(spark, folder, HOSTS)
+    return _stored_stg(spark, folder, HOSTS, root)
 
 
-def stg_listings(spark: SparkSession, folder: str) -> DataFrame:
+def stg_listings(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Typed listings, latest row per parsed listing_id across all load runs."""
-    return _stg(spark, folder, LISTINGS)
+    return _stored_stg(spark, folder, LISTINGS, root)
 
 
-def silver_bookings(spark: SparkSession, folder: str) -> DataFrame:
+def silver_bookings(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Current bookings with ``total_amount = round(nights * amount, 2)``."""
-    return _silver(spark, folder, BOOKINGS)
+    return _stored_silver(spark, folder, BOOKINGS, root)
 
 
-def silver_hosts(spark: SparkSession, folder: str) -> DataFrame:
+def silver_hosts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Current hosts with underscored names and a response-rate tier."""
-    return _silver(spark, folder, HOSTS)
+    return _stored_silver(spark, folder, HOSTS, root)
 
 
-def silver_listings(spark: SparkSession, folder: str) -> DataFrame:
+def silver_listings(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Current listings with a price tier."""
-    return _silver(spark, folder, LISTINGS)
+    return _stored_silver(spark, folder, LISTINGS, root)
 
 
-def gold_fact_bookings(spark: SparkSession, folder: str) -> DataFrame:
+def gold_fact_bookings(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Booking fact with listing city and property type, rebuilt in full."""
-    return models.gold_fact_bookings(_silver(spark, folder, BOOKINGS),
-                                     _silver(spark, folder, LISTINGS))
+    return _track(spark, root).write("gold", "gold_fact_bookings", models.gold_fact_bookings(
+        _silver(spark, folder, BOOKINGS), _silver(spark, folder, LISTINGS)))
 
 
-def obt(spark: SparkSession, folder: str) -> DataFrame:
-    """One big reporting table at booking grain, rebuilt in full."""
-    return models.obt(_silver(spark, folder, BOOKINGS), _silver(spark, folder, LISTINGS),
-                      _silver(spark, folder, HOSTS))
+def obt(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """One big reporting table at booking grain, rebuilt in full.
+
+    The failures of its key's tests are stored beside it, as ``tests/obt_key``.
+    """
+    track = _track(spark, root)
+    table = track.write("gold", "obt", models.obt(
+        _silver(spark, folder, BOOKINGS), _silver(spark, folder, LISTINGS),
+        _silver(spark, folder, HOSTS)))
+    track.write("tests", "obt_key", key_test_counts("obt", table, "booking_id"))
+    return table
 
 
-def stg_bookings_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Bookings staging rebuilt from scratch as one single run."""
-    return models.full_refresh_staging(read_feed(spark, folder, BOOKINGS), BOOKINGS)
+def stg_bookings_full_refresh(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Bookings staging rebuilt from scratch as one single run, replacing the stored table."""
+    return _track(spark, root).write("staging", "stg_bookings", models.full_refresh_staging(
+        read_feed(spark, folder, BOOKINGS), BOOKINGS))
 
 
 def bookings_min_nights(spark: SparkSession, folder: str, min_nights: int | None = None,
                         project_setting: int | None = None) -> DataFrame:
     """Current bookings of at least ``min_nights`` nights (default 2)."""
-    return filter_min_nights(stg_bookings(spark, folder), min_nights, project_setting)
+    return filter_min_nights(_stg(spark, folder, BOOKINGS), min_nights, project_setting)
 
 
 def bookings_by_flag(spark: SparkSession, folder: str, flag: int = 2) -> DataFrame:
     """Multi-night bookings for flag 1, single-night ones otherwise, by ascending nights."""
-    return filter_by_flag(stg_bookings(spark, folder), flag)
+    return filter_by_flag(_stg(spark, folder, BOOKINGS), flag)
 
 
 def select_runtime_columns(spark: SparkSession, folder: str,
                            cols=("booking_id", "nights_booked", "booking_amount")) -> DataFrame:
     """Current bookings projected onto a run-time column list."""
-    return select_columns(stg_bookings(spark, folder), list(cols))
+    return select_columns(_stg(spark, folder, BOOKINGS), list(cols))
 
 
 def preview_rows(spark: SparkSession, folder: str, n: int = 7) -> DataFrame:
     """Any ``n`` current hosts, for a quick look."""
-    return limit_rows(stg_hosts(spark, folder), n)
+    return limit_rows(_stg(spark, folder, HOSTS), n)
 
 
 def raw_keys_sorted(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayline.operators import quality as q
-from quayline.operators.history import VALID_FROM, snapshot_check
+from quayline.operators.history import VALID_FROM
 from quayline.operators.tables import VersionedTable
 from quayline.plans import models
 from quayline.plans.entities import BOOKINGS, HOSTS, LISTINGS, Entity
@@ -29,7 +29,6 @@ class SqlTrack:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._version = 0
 
     def table(self, layer: str, name: str) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.root}/{layer}/{name}")
@@ -37,7 +36,8 @@ class SqlTrack:
     def read(self, layer: str, name: str) -> DataFrame | None:
         return self.table(layer, name).read()
 
-    def _write(self, layer: str, name: str, df: DataFrame) -> DataFrame:
+    def write(self, layer: str, name: str, df: DataFrame) -> DataFrame:
+        """Store ``df`` as the table's next state and return what was stored."""
         t = self.table(layer, name)
         version = (t.versions() or [0])[-1] + 1
         t.write(df, version)
@@ -48,33 +48,27 @@ class SqlTrack:
     def load_entity(self, raw: DataFrame, entity: Entity) -> None:
         """Merge a feed's new rows into staging, then staging's new rows into silver."""
         stg_name, slv_name = f"stg_{entity.name}", f"silver_{entity.name}"
-        stg = self._write("staging", stg_name,
+        stg = self.write("staging", stg_name,
                           models.staging(raw, entity, self.read("staging", stg_name)))
-        self._write("silver", slv_name, models.silver(stg, entity, self.read("silver", slv_name)))
+        self.write("silver", slv_name, models.silver(stg, entity, self.read("silver", slv_name)))
 
     def build_marts(self) -> None:
         sb = self.read("silver", "silver_bookings")
         sl = self.read("silver", "silver_listings")
         sh = self.read("silver", "silver_hosts")
         # Stored inputs are cheap to scan twice, so hot listings join by broadcast.
-        self._write("gold", "gold_fact_bookings",
+        self.write("gold", "gold_fact_bookings",
                     models.gold_fact_bookings(sb, sl, hot_share=models.HOT_SHARE))
-        self._write("gold", "obt", models.obt(sb, sl, sh, hot_share=models.HOT_SHARE))
+        self.write("gold", "obt", models.obt(sb, sl, sh, hot_share=models.HOT_SHARE))
 
-    def snapshot(self, entity: Entity, as_of) -> None:
-        name = f"{entity.name}_snapshot"
-        current = self.read("silver", f"silver_{entity.name}")
-        self._write("snapshots", name, snapshot_check(self.read("snapshots", name), current,
-                                                     [entity.key], entity.tracked, as_of))
-
-    def snapshot_runs(self, raw: DataFrame, entity: Entity) -> None:
+    def snapshot_runs(self, raw: DataFrame, entity: Entity) -> DataFrame:
         """Snapshot after every load run in ``raw`` newer than the history, in one pass."""
         name = f"{entity.name}_snapshot"
         history = self.read("snapshots", name)
         new = raw
         if history is not None:
             new = raw.where(F.col("ingested_at") > history.select(F.max(VALID_FROM)).scalar())
-        self._write("snapshots", name, models.snapshot_catch_up(history, new, entity))
+        return self.write("snapshots", name, models.snapshot_catch_up(history, new, entity))
 
     def run(self, raws: Mapping[str, DataFrame]) -> DataFrame:
         """One scheduled run: staging, silver, marts, snapshots, then the data tests.
@@ -114,4 +108,4 @@ class SqlTrack:
                            F.col("failures").cast("bigint")))
             keys = keys.unionByName(low)
         report = q.quality_report(keys)
-        return self._write("tests", "quality_report", report)
+        return self.write("tests", "quality_report", report)
