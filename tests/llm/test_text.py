@@ -98,6 +98,16 @@ def test_passages_are_found_and_cut(spark):
     assert all(passage[40] not in left[i].split() for i in range(1, 12))
 
 
+def test_passages_whose_parts_stand_in_earlier_documents(spark):
+    rng = random.Random(8)
+    passage = words(rng, 60)
+    parts = [passage[:30], passage[30:], passage, passage]
+    docs = spark.createDataFrame([(i, " ".join(words(rng, 70) + part + words(rng, 70)))
+                                  for i, part in enumerate(parts, 1)], "doc_id long, text string")
+    found = [tuple(r) for r in repeated_passages(docs).collect()]
+    assert found == [(4, 70, 130, 3, 70, 130)]
+
+
 def test_sources_meet_their_targets(spark):
     rng = random.Random(5)
     sizes = {"a": 900, "b": 200, "ä": 200, None: 200}
