@@ -80,6 +80,11 @@ def test_chains_follow_the_order_of_both_texts():
     assert sorted(chains(start, other, size, gap=10)) == [[0, 1], [2], [3]]
 
 
+def test_chains_reach_past_a_long_match_that_is_too_far():
+    start, size = np.array([0, 240, 271]), np.array([200, 30, 30])
+    assert sorted(chains(start, np.array([0, 240, 270]), size, gap=24)) == [[0], [1, 2]]
+
+
 def test_passages_are_found_and_cut(spark):
     rng = random.Random(3)
     passage = words(rng, 80)
