@@ -8,6 +8,7 @@ follows edit similarity, not just shared vocabulary.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -23,6 +24,8 @@ from quayline.llm.storage import stored
 from quayline.llm.words import kmer_hashes, mixed, word_hashes
 
 _CELLS = 2_000_000  # k-mer hashes permuted at once, which bounds a task's memory
+_SAMPLE = 5000  # texts from which common k-mers are learned
+_COMMON = 200_000  # common k-mers kept
 
 
 def order_minhash(kmers: np.ndarray, tables: int, width: int) -> np.ndarray:
@@ -95,6 +98,75 @@ def _verified(docs: DataFrame, pairs: DataFrame, k: int, similarity: float) -> D
                   .mapInPandas(_alike(k, similarity), "a long, b long"), "links")
 
 
+def _common_kmers(docs: DataFrame, k: int, rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """K-mers that recur in a sample of the texts, sorted, and in how many texts each does."""
+    def run(batches):
+        for batch in batches:
+            found = [np.unique(kmer_hashes(word_hashes(text), k)) for text in batch["text"]]
+            if found:
+                yield pd.DataFrame({"kmer": np.concatenate(found).view(np.int64)})
+
+    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1e6 * min(1, _SAMPLE / max(1, rows)))
+    found = (docs.where(drawn).mapInPandas(run, "kmer long").groupBy("kmer").count().where("count > 1")
+             .orderBy(F.desc("count"), "kmer").limit(_COMMON).toPandas().sort_values("kmer"))
+    return found["kmer"].to_numpy(np.int64), found["count"].to_numpy(np.int64)
+
+
+def _rarest(k: int, similarity: float, common: np.ndarray, counts: np.ndarray):
+    """The rarest k-mers of each text, of which it shares one with every longer or shorter near copy."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            kept, sizes, lengths, places, short = [], [], [], [], []
+            for text in batch["text"]:
+                kmers = np.unique(kmer_hashes(word_hashes(text), k)).view(np.int64)
+                n, often = len(kmers), np.zeros(len(kmers), np.int64)
+                if len(common):
+                    at = np.minimum(np.searchsorted(common, kmers), len(common) - 1)
+                    often = np.where(common[at] == kmers, counts[at], 0)
+                as_longer = n - math.ceil(similarity * n - 1e-9) + 1
+                as_shorter = n - math.ceil(2 * similarity / (1 + similarity) * n - 1e-9) + 1
+                rare = kmers[np.lexsort((kmers, often))[:as_longer]]
+                kept.append(rare)
+                sizes.append(n)
+                lengths.append(len(rare))
+                places.append(np.arange(len(rare)))
+                short.append(places[-1] < as_shorter)
+            if kept:
+                yield pd.DataFrame({
+                    "kmer": np.concatenate(kept), "doc_id": np.repeat(batch["doc_id"].to_numpy(), lengths),
+                    "g": np.repeat(batch["g"].to_numpy(), lengths), "n": np.repeat(sizes, lengths),
+                    "place": np.concatenate(places), "short": np.concatenate(short)})
+    return run
+
+
+def _still_possible(docs: DataFrame, apart: DataFrame, k: int, similarity: float) -> DataFrame:
+    """All pairs of texts from different groups ``g`` that can still be near copies.
+
+    Sets of ``n`` k-mers with a Jaccard similarity of ``similarity`` share so
+    many that, in any common order, one of them is among the first few of both.
+    From rare to common, these are k-mers that few texts hold, so texts that
+    share only a template hardly ever meet. The order is fitted to a sample;
+    no pair depends on it.
+    """
+    common = _common_kmers(docs, k, apart.count())
+    rows = stored(docs.join(apart, "doc_id").mapInPandas(
+        _rarest(k, similarity, *common), "kmer long, doc_id long, g long, n int, place int, short boolean"),
+        "rare")
+    met = stored(rows.groupBy("kmer").agg(F.min("g").alias("low"), F.max("g").alias("high"))
+                 .where("low < high").select("kmer"), "met")
+    rows = stored(rows.join(met, "kmer"), "met")
+    longer = rows.select("kmer", *[F.col(c).alias(f"{c}_b") for c in ("doc_id", "g", "n", "place")])
+    # What two texts share up to their last common row is counted; the rest bounds what may follow.
+    most = F.count(F.lit(1)) + F.least(F.col("n") - F.max("place"), F.col("n_b") - F.max("place_b")) - 1
+    return (rows.where("short").join(longer, "kmer")
+            .where((F.col("g") != F.col("g_b")) & (F.col("n") <= F.col("n_b"))
+                   & (F.col("n") >= similarity * F.col("n_b") - 1e-9))
+            .groupBy("doc_id", "doc_id_b", "n", "n_b").agg(most.alias("most"))
+            .where(F.col("most") >= similarity / (1 + similarity) * (F.col("n") + F.col("n_b")) - 1e-9)
+            .select(F.least("doc_id", "doc_id_b").alias("a"), F.greatest("doc_id", "doc_id_b").alias("b"))
+            .distinct())
+
+
 def near_duplicates(docs: DataFrame, k: int = 5, similarity: float = 0.8, tables: int = 20,
                     width: int = 4) -> DataFrame:
     """``(doc_id, n_words, class_id, kept)``: the group of near copies of every document.
@@ -108,7 +180,8 @@ def near_duplicates(docs: DataFrame, k: int = 5, similarity: float = 0.8, tables
     Texts with equal words form one class before anything is compared, so
     exact copies cost one row each. Within a bucket of equal sketch keys every
     class is compared with the bucket's smallest one only, so a large group
-    costs a multiple of its size, not of its square.
+    costs a multiple of its size, not of its square. An exact set-similarity
+    join then finds every link that is left between different groups.
 
     Letter case, punctuation and white space don't count. A text that is NULL
     or has no words is a group of its own, as is every row without a
@@ -132,30 +205,10 @@ def near_duplicates(docs: DataFrame, k: int = 5, similarity: float = 0.8, tables
     links = _verified(docs, first, k, similarity)
 
     groups = stored(components(links, "a", "b"), "groups")
-    # Texts that share only a common passage crowd some buckets, where a hub can hide
-    # links between others. Members outside their hub's group meet again in buckets
-    # of two tables at once, which such passages hardly ever fill.
-    own = groups.withColumnRenamed("node", "doc_id")
-    hub_group = groups.select(F.col("node").alias("hub"), F.col("component").alias("hub_group"))
-    crowded = stored(
-        members.join(own, "doc_id", "left").join(hub_group, "hub", "left")
-        .where(F.coalesce("component", "doc_id") != F.coalesce("hub_group", "hub"))
-        .select("key").distinct(), "crowded")
-    again = members.join(crowded, "key", "left_semi").select("doc_id").distinct()
-    both = F.transform(F.sequence(F.lit(0), F.lit(3 * tables - 1)), lambda i: F.xxhash64(
-        F.col("keys")[i % tables], F.col("keys")[((i + 1 + F.floor(i / tables)) % tables).cast("int")]))
-    narrow = stored(
-        classes.join(stored(again, "again"), "doc_id").join(own, "doc_id", "left")
-        .select("doc_id", "n_words", F.coalesce("component", "doc_id").alias("g"),
-                F.explode(both).alias("key")), "narrow")
-    heads = stored(narrow.groupBy("key").agg(
-        F.min(F.struct(F.col("doc_id").alias("a"), F.col("g").alias("g_a"),
-                       F.col("n_words").alias("n_a"))).alias("r"), F.min("g").alias("low"), F.max("g").alias("high"))
-        .where("low < high").select("key", "r.*"), "heads")
-    rest = (narrow.join(heads, "key").where(
-        (F.col("g") != F.col("g_a"))
-        & (F.least("n_words", "n_a") >= similarity * F.greatest("n_words", "n_a")))
-        .select("a", F.col("doc_id").alias("b")).distinct())
+    # A bucket's members were compared with its hub only, which can hide links between others.
+    apart = classes.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+        "doc_id", F.coalesce("component", "doc_id").alias("g"))
+    rest = _still_possible(docs, stored(apart, "apart"), k, similarity)
     more = _verified(docs, stored(rest, "pairs"), k, similarity)
     groups = components(links.union(more), "a", "b")
 

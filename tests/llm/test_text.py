@@ -68,6 +68,21 @@ def test_near_duplicates_match_brute_force(spark):
     assert [found[i] for i in range(len(texts))] == group
 
 
+def test_near_duplicates_within_a_template(spark):
+    rng = random.Random(9)
+    template, texts = words(rng, 174), []
+    for i in range(300):  # 60 pairs of near copies, after 180 texts that share only the template
+        own = words(rng, 26) if i < 180 or i % 2 == 0 else own[:7] + words(rng, 19)
+        texts.append(template + own)
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    kmers = [set(kmer_hashes(word_hashes(" ".join(t)), 5).tolist()) for t in texts]
+    alike = {(i, j) for j in range(300) for i in range(j)
+             if len(kmers[i] & kmers[j]) >= 0.8 * len(kmers[i] | kmers[j])}
+    assert alike == {(i, i + 1) for i in range(180, 300, 2)}
+    found = {r.doc_id: r.class_id for r in near_duplicates(docs).collect()}
+    assert found == {i: i - i % 2 if i >= 180 else i for i in range(300)}
+
+
 def test_every_long_run_holds_a_seed():
     kmers = np.random.default_rng(0).integers(0, 50, 400).astype(np.uint64)
     assert np.diff(np.r_[-1, seeds(kmers, 16), 400]).max() <= 16
