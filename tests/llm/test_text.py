@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from quayline.llm.alignment import edits_within
 from quayline.llm.language_id import document_languages
-from quayline.llm.licenses import PHRASES, license_scan
+from quayline.llm.licenses import NOTICES, PHRASES, license_scan
 from quayline.llm.mixing import mixed_to_targets
 from quayline.llm.near_dedup import near_duplicates
 from quayline.llm.packing import hilbert_index, packed
@@ -181,6 +181,17 @@ def test_notices_need_most_of_their_words(spark):
     assert found == {0: "cc-by,cc-by-sa", 1: "", 2: "mit"}
 
 
+def test_wrapped_notices_are_found(spark):
+    rng, wrapped = random.Random(10), {}
+    for i, (label, notice) in enumerate(NOTICES):
+        own = notice.split()
+        lines = [" * " + " ".join(own[at: at + 4]) for at in range(0, len(own), 4)]
+        wrapped[i] = label, "\n".join([*words(rng, 7 * i), *lines, *words(rng, 40)])
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in wrapped.items()], "doc_id long, text string")
+    found = {r.doc_id: (r.labels.split(","), r.score) for r in license_scan(docs).collect()}
+    assert all(label in found[i][0] and found[i][1] >= 0.9 for i, (label, _) in wrapped.items())
+
+
 def test_hilbert_neighbours_touch():
     cube = np.stack(np.meshgrid(*[np.arange(8)] * 3, indexing="ij"), -1).reshape(-1, 3)
     place = hilbert_index(cube, 3)
