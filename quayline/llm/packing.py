@@ -28,7 +28,8 @@ _HASHED = 512  # length of a document's hashed vector
 
 
 @lru_cache(maxsize=1)
-def _encoding(ranks_path: str) -> tiktoken.Encoding:
+def byte_encoding(ranks_path: str) -> tiktoken.Encoding:
+    """The byte-level BPE of a rank file: a line per token, base64 and id."""
     with open(ranks_path, "rb") as file:
         ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, file)}
     return tiktoken.Encoding("byte_bpe", pat_str=_PATTERN, mergeable_ranks=ranks,
@@ -37,7 +38,7 @@ def _encoding(ranks_path: str) -> tiktoken.Encoding:
 
 def token_ids(text: str | None, ranks_path: str, end_id: int = 1) -> np.ndarray:
     """Byte-level BPE ids of the whole text, then ``end_id``."""
-    ids = _encoding(ranks_path).encode(text or "", allowed_special="all")
+    ids = byte_encoding(ranks_path).encode(text or "", allowed_special="all")
     return np.fromiter([*ids, end_id], "<u4", len(ids) + 1)
 
 
