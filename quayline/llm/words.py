@@ -48,13 +48,17 @@ def mixed(x: np.ndarray) -> np.ndarray:
 
 
 def word_hashes(text: str | None) -> np.ndarray:
-    """64-bit hashes of a text's lower-cased words, in order; empty for NULL.
+    """64-bit hashes of a text's lower-cased words, in order; empty for NULL."""
+    data = np.frombuffer(encoded(text), np.uint8)
+    return span_hashes(data, *word_spans(data))
+
 
-    Each is a polynomial in the word's bytes, read off one running sum.
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hash of the bytes of every span.
+
+    Each is a polynomial in the span's bytes, read off one running sum.
     """
     global _kept
-    data = np.frombuffer(encoded(text), np.uint8)
-    starts, ends = word_spans(data)
     if not len(starts):
         return np.empty(0, np.uint64)
     powers, inverse = _kept
