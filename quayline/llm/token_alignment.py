@@ -26,16 +26,17 @@ from quayline.llm.storage import stored
 
 _PIECE = "doc_id long, row long, piece int, pieces int, a_at long, a binary, b_at long, b binary"
 _RESULT = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string"
-_ROWS = 500  # documents in one batch of results
+_ROWS = 500  # documents or pieces that are handed on at once
 
 
 class Vocabularies(NamedTuple):
-    """Bytes of every token id of tokenizers A and B, and their lengths."""
+    """Bytes of every token id of tokenizers A and B, their lengths, and a type that holds any id."""
 
     a: np.ndarray
     b: np.ndarray
     a_size: np.ndarray
     b_size: np.ndarray
+    stored_as: str
 
 
 @lru_cache(maxsize=1)
@@ -52,7 +53,8 @@ def vocabularies(ranks_path: str, model_path: str) -> Vocabularies:
     model = _piece_model(model_path)
     b = np.array([bytes([int(p[3:5], 16)]) if model.IsByte(i) else p.replace("▁", " ").encode()
                   for i, p in ((i, model.IdToPiece(i)) for i in range(len(model)))], object)
-    return Vocabularies(a, b, *(np.array([len(x) for x in tokens], np.int64) for tokens in (a, b)))
+    return Vocabularies(a, b, *(np.array([len(x) for x in tokens], np.int64) for tokens in (a, b)),
+                        "<u2" if max(len(a), len(b)) <= 1 << 16 else "<u4")
 
 
 def merge_path(a: np.ndarray, b: np.ndarray, work: int) -> tuple[np.ndarray, np.ndarray]:
@@ -87,8 +89,9 @@ def _tokenized(ranks_path: str, model_path: str, work: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words = vocabularies(ranks_path, model_path)
         first, second = byte_encoding(ranks_path), _piece_model(model_path)
+        columns = [f.split()[0] for f in _PIECE.split(", ")]
+        rows = []
         for batch in batches:
-            rows = []
             for doc_id, row, text in zip(batch["doc_id"], batch["row"], batch["text"]):
                 a = b = np.empty(0, np.int64)
                 if text:
@@ -103,14 +106,19 @@ def _tokenized(ranks_path: str, model_path: str, work: int):
                 for n in range(pieces):
                     i, j = cut_a[n: n + 2], cut_b[n: n + 2]
                     rows.append((doc_id, row, n, pieces,
-                                 ends_a[i[0] - 1] if i[0] else 0, a[slice(*i)].astype("<u4").tobytes(),
-                                 ends_b[j[0] - 1] if j[0] else 0, b[slice(*j)].astype("<u4").tobytes()))
-            yield pd.DataFrame(rows, columns=[f.split()[0] for f in _PIECE.split(", ")])
+                                 ends_a[i[0] - 1] if i[0] else 0,
+                                 a[slice(*i)].astype(words.stored_as).tobytes(),
+                                 ends_b[j[0] - 1] if j[0] else 0,
+                                 b[slice(*j)].astype(words.stored_as).tobytes()))
+                if len(rows) >= _ROWS:
+                    yield pd.DataFrame(rows, columns=columns)
+                    rows = []
+        yield pd.DataFrame(rows, columns=columns)
     return run
 
 
-def _ids(data: bytes) -> np.ndarray:
-    return np.frombuffer(data, "<u4").astype(np.int64)
+def _ids(data: bytes, words: Vocabularies) -> np.ndarray:
+    return np.frombuffer(data, words.stored_as).astype(np.int64)
 
 
 def _links(ranks_path: str, model_path: str):
@@ -120,7 +128,7 @@ def _links(ranks_path: str, model_path: str):
         for batch in batches:
             found = [np.empty(0, np.int64)]
             for a_at, a, b_at, b in zip(batch["a_at"], batch["a"], batch["b_at"], batch["b"]):
-                a, b = _ids(a), _ids(b)
+                a, b = _ids(a, words), _ids(b, words)
                 i, j = common_ends(a_at + np.cumsum(words.a_size[a]), b_at + np.cumsum(words.b_size[b]))
                 found.append(a[i] << 32 | b[j])
             pairs, links = np.unique(np.concatenate(found), return_counts=True)
@@ -151,7 +159,7 @@ def _stitched(ranks_path: str, model_path: str, pairs: np.ndarray, links: np.nda
         for batch in batches:
             for doc_id, piece, pieces, a_at, a, b_at, b in zip(
                     *(batch[c] for c in ("doc_id", "piece", "pieces", "a_at", "a", "b_at", "b"))):
-                a, b = _ids(a), _ids(b)
+                a, b = _ids(a, words), _ids(b, words)
                 totals[:2] += len(a), len(b)
                 # Tokens of a group that an earlier piece left open come first.
                 a_at -= words.a_size[rest_a].sum()
