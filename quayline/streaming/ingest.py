@@ -2,9 +2,9 @@
 
 Spark's file stream source keeps the paths it has loaded in its checkpoint,
 so a restart loads only paths never seen before and a file rewritten under an
-old name is ignored. Each micro-batch is a set of whole files; the files are
-parsed with ``quayline.sources.landing`` (bind by header, rescue extras) and
-written under a folder named by the batch id, so a replayed batch overwrites
+old name is ignored. Each micro-batch is a bounded set of files, read line by
+line, so that a large file is shared by many tasks; the lines are parsed with
+``quayline.sources.landing`` (bind by header, rescue extras) and written under a folder named by the batch id, so a replayed batch overwrites
 its own output instead of appending twice. A file log records every loaded
 file with its row count, including header-only files.
 
@@ -15,17 +15,16 @@ file with a known arrival time instead.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass, field
-from urllib.parse import urlparse
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quayline.sources.landing import parse_files, split_lines
+from quayline.sources.landing import file_headers, logical_path, parse_lines, scan_lines, stamped
 from quayline.plans.entities import AUDIT, RESCUE
 
 
@@ -40,6 +39,7 @@ class IngestSpec:
     checkpoint: str                  # stream checkpoint, one per table
     logical_root: str | None = None  # prefix stripped from physical paths for source_file
     arrival_times: DataFrame | None = None
+    files_per_batch: int = 1000      # most files in one micro-batch
     batches: list[int] = field(default_factory=list)
 
     @property
@@ -47,47 +47,29 @@ class IngestSpec:
         return f"{self.table_dir}_files"
 
 
-def _source_file(spec: IngestSpec):
-    path = F.col("_metadata.file_path")
-    if spec.logical_root:
-        root = urlparse(spec.logical_root).path.rstrip("/")
-        return F.regexp_replace(path, "^.*?" + re.escape(root), "")
-    return path
-
-
 def _write_batch(spec: IngestSpec, spark: SparkSession):
     def write(batch: DataFrame, batch_id: int) -> None:
-        files = batch
-        if spec.arrival_times is not None:
-            files = (files.join(spec.arrival_times.select("source_file", "arrived_at"),
-                                "source_file", "left")
-                     .withColumn("ingested_at",
-                                 F.coalesce(F.col("arrived_at"), F.current_timestamp()))
-                     .drop("arrived_at"))
-        else:
-            files = files.withColumn("ingested_at", F.current_timestamp())
-        files = files.persist(StorageLevel.MEMORY_AND_DISK)
+        lines = batch.withColumn("at", F.monotonically_increasing_id()).persist(
+            StorageLevel.MEMORY_AND_DISK)
         try:
-            rows = parse_files(files.select("body", "ingested_at", "source_file"), spec.expected)
+            files = stamped(file_headers(lines), spec.arrival_times)
+            rows = parse_lines(lines, files, spec.expected)
             (rows.select(*spec.expected, *AUDIT, RESCUE).write.mode("overwrite")
              .parquet(f"{spec.table_dir}/batch_id={batch_id}"))
-            lines = F.slice(split_lines(F.col("body")), 2, F.greatest(
-                F.size(split_lines(F.col("body"))) - 1, F.lit(0)))
-            (files.select("source_file", "ingested_at",
-                          F.size(F.filter(lines, lambda ln: ln != "")).cast("bigint")
-                          .alias("rows"))
-             .write.mode("overwrite").parquet(f"{spec.file_log_dir}/batch_id={batch_id}"))
+            (files.select("source_file", "ingested_at", "rows").write.mode("overwrite")
+             .parquet(f"{spec.file_log_dir}/batch_id={batch_id}"))
         finally:
-            files.unpersist()
+            lines.unpersist()
         spec.batches.append(batch_id)
     return write
 
 
 def start_ingest(spark: SparkSession, spec: IngestSpec):
     """Start the file stream of one entity; it stops once the files present are loaded."""
-    stream = (spark.readStream.format("text").option("wholetext", "true")
-              .load(spec.source_glob)
-              .select(F.col("value").alias("body"), _source_file(spec).alias("source_file")))
+    stream = scan_lines(spark.readStream.option("maxFilesPerTrigger", spec.files_per_batch),
+                        spec.source_glob)
+    if spec.logical_root:
+        stream = stream.withColumn("source_file", logical_path("source_file", spec.logical_root))
     return (stream.writeStream.foreachBatch(_write_batch(spec, spark))
             .option("checkpointLocation", spec.checkpoint)
             .trigger(availableNow=True)
@@ -133,6 +115,15 @@ def read_file_log(spark: SparkSession, spec: IngestSpec) -> DataFrame:
         "source_file", "ingested_at", "rows", F.col("batch_id").cast("bigint"))
 
 
+def ingest_report(spark: SparkSession, specs: Sequence[IngestSpec]) -> DataFrame:
+    """Per entity: the last micro-batch written, and the files and rows loaded so far."""
+    parts = [read_file_log(spark, spec).agg(
+        F.max("batch_id").alias("last_batch_id"), F.countDistinct("source_file").alias("files_loaded"),
+        F.coalesce(F.sum("rows"), F.lit(0)).alias("rows_loaded"))
+        .select(F.lit(spec.entity).alias("entity"), "*") for spec in specs]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
