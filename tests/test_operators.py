@@ -24,12 +24,18 @@ LISTING_COLS = LISTINGS.feed_columns
 RUNS = [dt.datetime(2026, 1, 5, 2, 0) + dt.timedelta(days=7 * i) for i in range(6)]
 
 
-def listing_row(lid, city, created, run, price="84", source="f.csv", host="150", room="Entire home"):
-    return (lid, host, "House", room, city, "Australia", "3", "1", "2", price, created,
-            RUNS[run], source, None)
-
-
-def listing_feed(spark, rows):
+# What a made-up boathouse sends unless a test says otherwise.
+SENT = {"host_id": "31", "property_type": "Boathouse", "room_type": "Whole place", "city": "Varde",
+        "country": "Norrland", "accommodates": "5", "bedrooms": "2", "bathrooms": "1.5",
+        "price_per_night": "140", "created_at": "2025-11-02 08:00"}
+
+
+def listing_feed(spark, events):
+    """Raw listing rows from ``(run, listing_id, values that differ from SENT)``."""
+    rows = []
+    for run, key, changed in events:
+        values = SENT | {"listing_id": key} | changed
+        rows.append((*[values[c] for c in LISTINGS.raw_columns], RUNS[run], f"run{run}.csv", None))
     schema = ", ".join(f"{c} {'timestamp' if c == 'ingested_at' else 'string'}"
                        for c in LISTING_COLS)
     return spark.createDataFrame(rows, schema)
@@ -37,26 +43,16 @@ def listing_feed(spark, rows):
 
 @pytest.fixture(scope="module")
 def odd_listings(spark):
-    rows = [
-        listing_row("1", "Oldmere", "2026-01-01 10:00", 0),
-        listing_row("2", "Tallow Bay", "2026-01-01 10:00", 0),
-        listing_row(None, "Nowhere", "2026-01-01 10:00", 0),
-        listing_row("x1", "Bad key", "2026-01-01 10:00", 0),
-        listing_row("1", "Fernhithe", "2026-08-12 09:40", 1),
-        listing_row("1", "quillon", "2026-08-19 17:05", 1),       # later created_at wins in the run
-        listing_row("2", "Tallow Bay", "2026-01-01 10:00", 1, price="85"),   # tracked change
-        listing_row("2", "Tallow Bay", "2026-01-01 10:00", 1, price="85"),   # exact repeat
-        listing_row(" 3", "Ostrel", "2026-02-01 00:00", 1),
-        listing_row("3", "Deeping", "2026-02-01 00:00", 1),       # tie broken by raw text
-        listing_row(None, "Nowhere", "2026-03-01 10:00", 2),
-        listing_row("1", "Marsk", "2026-08-21 00:00", 2),
-        listing_row("2", "Tallow Bay", "2026-01-01 10:00", 2, host="388", price="85"),  # untracked change
-        listing_row("1", "Marsk", "2025-01-01 00:00", 3),     # stale business version
-        listing_row("4", None, None, 3, price="n/a"),
-        listing_row("4", None, "2026-05-01T08:00:00", 4, price=" 120 "),
-        listing_row("1", "Quillon", "2026-08-28 00:00", 5),
-    ]
-    return listing_feed(spark, rows)
+    return listing_feed(spark, [
+        (0, "20", {}), (0, "21", {}), (0, None, {}), (0, "twenty", {}),        # two rows without a usable key
+        (1, "21", {}), (1, "21", {}),                                          # sent again, and twice
+        (1, "22", {"price_per_night": "90"}), (1, "22", {"price_per_night": "91"}),  # a tie: greater text wins
+        (2, "20", {"bedrooms": "3", "created_at": "2024-03-01 00:00"}),        # older, but arrives later
+        (2, "21", {"host_id": "9"}),                                           # no tracked column changes
+        (3, None, {}), (3, "22", {"price_per_night": "91", "created_at": "2026-01-20T10:00:00"}),
+        (4, "20", {"bedrooms": "4", "created_at": "2026-02-01 12:00"}), (4, "20", {}),  # newest of its run wins
+        (5, " 23 ", {"price_per_night": "n/a", "city": None, "created_at": None}),
+    ])
 
 
 def _runs(raw):
@@ -74,17 +70,16 @@ def test_catch_up_equals_run_by_run(spark, odd_listings):
     assert_same_rows(spark_rows(target), spark_rows(one_shot), "staging")
     assert_same_rows(spark_rows(slv), spark_rows(models.silver(one_shot, LISTINGS)), "silver")
     nulls = one_shot.where(F.col("listing_id").isNull()).count()
-    assert nulls == 2  # one per run holding NULL or unparseable keys: runs 0 and 2
+    assert nulls == 2  # one per run that holds such keys: runs 0 and 3
 
 
 def test_staging_choices(spark, odd_listings):
     rows = {r["listing_id"]: r for r in models.staging(odd_listings, LISTINGS).collect()
             if r["listing_id"] is not None}
-    assert rows[1]["city"] == "Quillon"
-    assert rows[3]["city"] == "Deeping"           # '3' sorts after ' 3' as raw text
-    assert rows[4]["price_per_night"] == 120.0
-    assert rows[4]["created_at"] == dt.datetime(2026, 5, 1, 8, 0)
-    assert rows[2]["host_id"] == 388
+    assert set(rows) == {20, 21, 22, 23}
+    assert rows[20]["bedrooms"] == 4.0 and rows[21]["host_id"] == 9
+    assert rows[22]["price_per_night"] == 91.0
+    assert (rows[23]["price_per_night"], rows[23]["city"], rows[23]["created_at"]) == (None, None, None)
 
 
 def test_snapshot_replay_equals_stateful_runs(spark, odd_listings):
@@ -97,7 +92,7 @@ def test_snapshot_replay_equals_stateful_runs(spark, odd_listings):
     replay = models.snapshot_replay(odd_listings, LISTINGS)
     assert_same_rows(spark_rows(hist.select(*replay.columns)), spark_rows(replay), "snapshot")
     versions = {r[0]: r[1] for r in replay.groupBy("listing_id").count().collect()}
-    assert versions[1] == 4 and versions[2] == 2  # run 3 repeats Marsk: no new version
+    assert versions == {20: 3, 21: 1, 22: 1, 23: 1}
 
 
 def test_every_other_run_snapshot(spark, odd_listings):
@@ -141,44 +136,6 @@ def test_change_folds_ignore_order_and_replays(spark, odd_listings):
                      "scd2")
 
 
-def test_listing_update_sequence(spark):
-    """Listing 1 moves city across four batches; 77 and 78 arrive new."""
-    base = [listing_row("1", "Oldmere", "2026-01-01 00:00", 0)]
-    batches = [
-        [listing_row("1", "Fernhithe", "2026-08-12 09:40", 1),
-         listing_row("77", "Tallow Bay", "2026-08-12 09:40", 1, price="165", host="412")],
-        [listing_row("1", "Fernhithe", "2026-08-12 09:40", 2),
-         listing_row("77", "Tallow Bay", "2026-08-12 09:40", 2, price="165", host="412"),
-         listing_row("1", "quillon", "2026-08-19 17:05", 2)],
-        [listing_row("78", "Tallow Bay", "2026-08-25 10:00", 3, price="165", host="412"),
-         listing_row("1", "Marsk", "2026-08-21 10:00", 3)],
-        [listing_row("1", "Quillon", "2026-08-28 10:00", 4)],
-    ]
-    all_rows = base + [r for b in batches for r in b]
-    raw = listing_feed(spark, all_rows)
-    every = models.snapshot_replay(raw, LISTINGS)
-    counts = {r[0]: r[1] for r in every.groupBy("listing_id").count().collect()}
-    assert counts == {1: 5, 77: 1, 78: 1}
-    silver = {r["listing_id"]: r for r in
-              models.silver(models.staging(raw, LISTINGS), LISTINGS).collect()}
-    assert silver[1]["city"] == "Quillon" and silver[1]["price_per_night_tag"] == "low"
-    assert silver[77]["price_per_night_tag"] == "medium"
-    dims = {r[0]: r[1] for r in models.dimension_replay(raw, LISTINGS)
-            .groupBy("listing_id").count().collect()}
-    assert dims[77] == 2
-    # Skipping the snapshot after the second batch leaves no 'quillon' version: four versions.
-    hist = None
-    for i, run in enumerate(RUNS[:5]):
-        if i == 2:
-            continue
-        cur = models.silver(models.staging(raw.where(F.col("ingested_at") <= F.lit(run)),
-                                           LISTINGS), LISTINGS)
-        hist = snapshot_check(hist, cur, ["listing_id"], LISTINGS.tracked,
-                              F.lit(run).cast("timestamp")).checkpoint()
-    ones = hist.where("listing_id = 1").collect()
-    assert len(ones) == 4 and "quillon" not in {r["city"] for r in ones}
-
-
 def test_parsers_and_tags(spark):
     df = spark.createDataFrame(
         [(" 12", "2.0", "2026-02-30", "2026-01-05T08:09:10", "TRUE", "1,234.50", "99.99"),
@@ -213,9 +170,9 @@ def test_parsers_and_tags(spark):
 
 # Made-up CSV bodies for the test: drifted headers, quoted commas, CRLF, short and long lines.
 BODIES = [
-    "listing_id,host_id,city\n1,2,Quillon\n3,,\"Ho, bart\"\n",
+    "listing_id,host_id,city\n1,2,Holt\n3,,\"Va, rde\"\n",
     "city,listing_id,amenities\r\n\"Say \"\"hi\"\"\",7,\"{\"\"a\"\":1}\"\r\n8\r\n",
-    "listing_id,city\n9,Deeping,extra,more\n\n10,Cairns",
+    "listing_id,city\n9,Elm,extra,more\n\n10,Oak",
     "listing_id,host_id,city\n",
 ]
 
