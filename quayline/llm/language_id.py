@@ -60,8 +60,9 @@ class LanguageFilters:
 
     def shares(self, text: str) -> np.ndarray:
         """Share of the text's n-grams known in each language, less the expected false positives."""
-        grams = ngrams(text, self.n)
-        found = None
+        grams, found = ngrams(text, self.n), None
+        if not len(grams):
+            return np.zeros(len(self.languages))
         for at in self._places(grams):
             found = self.slots[at] if found is None else found & self.slots[at]
         hits = np.concatenate([np.bincount(column, minlength=256) @ _BITS for column in found.T])
@@ -132,8 +133,8 @@ def fit_languages(labelled: DataFrame, n: int = 4, rows_per_language: int = 4000
 def identify(docs: DataFrame, filters: LanguageFilters, *keep: Column | str) -> DataFrame:
     """``keep`` columns of ``docs`` with ``lang_pred`` and ``score`` for every whole text.
 
-    ``score`` is the share of the text's n-grams known in that language. A
-    text that is NULL or has no letter is ``und`` with score 0. Ties go to the
+    ``score`` is the share of the text's n-grams known in that language, 0 for
+    a text too short to have one. A text that is NULL or has no letter is ``und`` with score 0. Ties go to the
     language that sorts first.
     """
     rows = docs.select(*keep, F.col("text").alias("_text"))

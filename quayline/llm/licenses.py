@@ -109,8 +109,8 @@ def license_scan(docs: DataFrame, phrases: dict[str, str] = PHRASES,
     ``n_base`` counts the places of all phrases; ``first_word`` and
     ``last_word`` are the smallest and largest word (from 0) at which one
     begins, NULL without any. ``labels`` adds those of every notice of which
-    some line, or some run of neighbouring words about as long as the
-    longest notice, holds a share ``containment`` of the distinct words; ``score`` is
+    some run of neighbouring words, at most about twice as long as the longest
+    notice, holds a share ``containment`` of the distinct words; ``score`` is
     the largest such share, or 1 where a phrase was found, else 0. Label lists
     are sorted and joined by commas.
 
@@ -121,12 +121,11 @@ def license_scan(docs: DataFrame, phrases: dict[str, str] = PHRASES,
     known = F.array(*map(F.lit, sorted({w for _, words in templates for w in words})))
     none = F.array().cast("array<string>")
     text = F.coalesce("text", F.lit(""))
-    # Notices are often wrapped. Runs of twice the longest notice, one begun every such length,
-    # hold each notice as a whole, wherever its lines break.
+    # Runs of twice the longest notice, one begun every such length, hold each notice as a whole,
+    # wherever its lines break.
     long = math.ceil(max((len(re.findall(r"\w+", notice)) for _, notice in notices), default=1) / containment)
     runs = F.transform(F.sequence(F.lit(0), F.floor(F.size("all_words") / long).cast("int")),
                        lambda i: F.array_intersect(F.slice("all_words", i * long + 1, 2 * long), known))
-    lines = F.transform(F.split(F.lower(text), "\n"), lambda x: F.array_intersect(F.split(x, _BETWEEN), known))
     line = F.trim(F.regexp_replace(text, _BETWEEN, " "))
     plain = F.lower("line")
     # Few documents name a license; a plain search spares the others the patterns.
@@ -134,18 +133,15 @@ def license_scan(docs: DataFrame, phrases: dict[str, str] = PHRASES,
     anywhere = _phrase("(?:" + "|".join(phrases) + ")")
     places = sum(F.regexp_count("line", F.lit(_phrase(p))) for p in phrases)
     scanned = stored(
-        docs.withColumn("all_words", F.when(F.contains(text, F.lit("\n")), F.split(F.lower(text), _BETWEEN)))
-        .select("doc_id", line.alias("line"), F.filter(
-            F.when(F.col("all_words").isNull(), lines).otherwise(F.concat(lines, runs)),
-            lambda x: F.size(x) > 1).alias("blocks"))
+        docs.withColumn("all_words", F.split(F.lower(text), _BETWEEN))
+        .select("doc_id", line.alias("line"), F.filter(runs, lambda x: F.size(x) > 1).alias("blocks"))
         .withColumn("named", reduce(or_, [F.contains(plain, F.lit(p)) for p in phrases]))
         .select(
             "doc_id", "blocks",
             F.when(F.col("line") == "", 0).otherwise(_spaces(F.col("line")) + 1)
             .cast("long").alias("n_words"),
             F.when(named, places).otherwise(0).cast("long").alias("n_base"),
-            F.when(named, F.substring(
-                "line", F.lit(1), F.regexp_instr("line", F.lit(anywhere)))).alias("to_first"),
+            F.when(named, F.regexp_extract("line", rf"(?s)^(.*?){anywhere}", 1)).alias("to_first"),
             F.when(named, F.regexp_extract("line", rf"(?s)^(.*){anywhere}", 1)).alias("to_last"),
             F.when(named, F.array_compact(F.array(*[
                 F.when(F.col("line").rlike(_phrase(p)), F.lit(label))

@@ -180,8 +180,9 @@ def near_duplicates(docs: DataFrame, k: int = 5, similarity: float = 0.8, tables
     Texts with equal words form one class before anything is compared, so
     exact copies cost one row each. Within a bucket of equal sketch keys every
     class is compared with the bucket's smallest one only, so a large group
-    costs a multiple of its size, not of its square. An exact set-similarity
-    join then finds every link that is left between different groups.
+    costs a multiple of its size, not of its square. Where a bucket still holds
+    different groups, an exact set-similarity join of their members finds
+    every link between them.
 
     Letter case, punctuation and white space don't count. A text that is NULL
     or has no words is a group of its own, as is every row without a
@@ -208,7 +209,13 @@ def near_duplicates(docs: DataFrame, k: int = 5, similarity: float = 0.8, tables
     # A bucket's members were compared with its hub only, which can hide links between others.
     apart = classes.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "doc_id", F.coalesce("component", "doc_id").alias("g"))
-    rest = _still_possible(docs, stored(apart, "apart"), k, similarity)
+    apart = stored(apart, "apart")
+    # So documents whose sketches meet that of another group are compared once more.
+    mixed_keys = stored(members.join(apart, "doc_id").groupBy("key").agg(
+        F.min("g").alias("low"), F.max("g").alias("high")).where("low < high").select("key"), "mixed")
+    meeting = members.join(mixed_keys, "key", "left_semi").select("doc_id").distinct()
+    apart = stored(apart.join(meeting, "doc_id", "left_semi"), "meeting")
+    rest = _still_possible(docs, apart, k, similarity)
     more = _verified(docs, stored(rest, "pairs"), k, similarity)
     groups = components(links.union(more), "a", "b")
 

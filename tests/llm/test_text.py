@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from quayline.llm.alignment import edits_within
-from quayline.llm.language_id import document_languages
+from quayline.llm.language_id import document_languages, fit_languages
 from quayline.llm.licenses import NOTICES, PHRASES, license_scan
 from quayline.llm.mixing import mixed_to_targets
 from quayline.llm.near_dedup import near_duplicates
@@ -214,3 +214,33 @@ def test_every_token_is_packed_once(spark, sf0001):
         assert own["offset"].tolist() == [0, *own["length"].cumsum()][:-1]
         total = own["length"].sum()
         assert total <= 2048 and total & (total - 1) == 0
+
+
+def test_first_phrase_after_wide_characters(spark):
+    docs = spark.createDataFrame([(1, "\U0001F600" * 20 + " mit license a b c d e f")], "doc_id long, text string")
+    found = license_scan(docs).first()
+    assert (found.first_word, found.last_word, found.n_base) == (1, 1, 1)
+
+
+def test_notice_words_far_apart_are_no_notice(spark):
+    rng = random.Random(12)
+    label, notice = NOTICES[0]
+    spread = [w for part in notice.split() for w in [part, *words(rng, 600)]]
+    near = [*words(rng, 900), *notice.split(), *words(rng, 900)]
+    docs = spark.createDataFrame([(1, " ".join(spread)), (2, " ".join(near))], "doc_id long, text string")
+    found = {r.doc_id: r.labels for r in license_scan(docs, phrases={"no such phrase": "none"}).collect()}
+    assert found == {1: "", 2: label}
+
+
+def test_texts_of_few_letters_prove_no_language(spark):
+    learned = spark.createDataFrame([("the house and the garden", "en"), ("das Haus und der Garten", "de")] * 3,
+                                    "text string, lang string")
+    filters = fit_languages(learned)
+    assert [filters.predict(t) for t in ("x", "7", "")] == [("de", 0.0), ("und", 0.0), ("und", 0.0)]
+    assert filters.predict("the garden")[0] == "en" and filters.predict("und")[1] <= 1.0
+
+
+def test_passages_are_cut_in_one_python_step(spark):
+    docs = spark.createDataFrame([(1, "a b", 3)], "doc_id long, text string, n_chars long")
+    plan = remove_repeats(docs)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInPandas") == 1 and "EvalPython" not in plan
