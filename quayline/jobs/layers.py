@@ -47,16 +47,13 @@ def _track(spark: SparkSession, root: str | None) -> SqlTrack:
 
 
 def _stored_stg(spark: SparkSession, folder: str, entity: Entity, root: str | None) -> DataFrame:
-    track, name = _track(spark, root), f"stg_{entity.name}"
-    return track.write("staging", name, models.staging(
-        read_feed(spark, folder, entity), entity, track.read("staging", name)))
+    return _track(spark, root).load_staging(read_feed(spark, folder, entity), entity)
 
 
 def _stored_silver(spark: SparkSession, folder: str, entity: Entity, root: str | None) -> DataFrame:
-    track, name = _track(spark, root), f"silver_{entity.name}"
-    done = track.read("silver", name)
-    new = models.staging(incremental_filter(read_feed(spark, folder, entity), done), entity)
-    return track.write("silver", name, models.silver(new, entity, done, staging_unique=True))
+    track = _track(spark, root)
+    new = incremental_filter(read_feed(spark, folder, entity), track.keyed("silver", entity).rows())
+    return track.load_silver(models.staging(new, entity), entity, staging_unique=True)
 
 
 def stg_bookings(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:

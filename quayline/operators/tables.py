@@ -6,10 +6,16 @@ no ``MERGE``. A ``VersionedTable`` writes each next state to a new folder
 Numbering a version by the micro-batch that produced it makes a stateful
 ``foreachBatch`` idempotent: a replayed batch reads the state before it and
 rewrites its own version with the same result.
+
+A ``KeyedTable`` spares a small load from writing the whole table again: it
+appends each load's own rows as a folder ``change=<n>`` and finds out on read
+which row of a key holds.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -23,7 +29,7 @@ class VersionedTable:
         p = jvm.org.apache.hadoop.fs.Path(self.path)
         return jvm, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
-    def versions(self) -> list[int]:
+    def versions(self, kind: str = "v") -> list[int]:
         """Complete versions, oldest first."""
         jvm, fs = self._fs()
         root = jvm.org.apache.hadoop.fs.Path(self.path)
@@ -32,9 +38,9 @@ class VersionedTable:
         out = []
         for status in fs.listStatus(root):
             name = status.getPath().getName()
-            if name.startswith("v=") and fs.exists(
+            if name.startswith(f"{kind}=") and fs.exists(
                     jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                out.append(int(name[2:]))
+                out.append(int(name.removeprefix(f"{kind}=")))
         return sorted(out)
 
     def read(self, before: int | None = None) -> DataFrame | None:
@@ -46,3 +52,35 @@ class VersionedTable:
 
     def write(self, df: DataFrame, version: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.path}/v={version}")
+
+
+class KeyedTable(VersionedTable):
+    """A table of rows by key that is stored as the changes made to it.
+
+    ``resolve`` turns all stored rows into the table: it keeps, for instance,
+    each key's latest row. A whole state written with ``write`` replaces
+    everything before it.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, resolve: Callable[[DataFrame], DataFrame]):
+        super().__init__(spark, path)
+        self.resolve = resolve
+
+    def rows(self) -> DataFrame | None:
+        """All stored rows since the last whole state, replaced ones included."""
+        whole = self.versions()[-1:]
+        changes = [n for n in self.versions("change") if not whole or n > whole[0]]
+        paths = [f"{self.path}/v={n}" for n in whole] + [f"{self.path}/change={n}" for n in changes]
+        return self.spark.read.parquet(*paths) if paths else None
+
+    def read(self, before: int | None = None) -> DataFrame | None:
+        if before is not None:
+            raise ValueError("a keyed table is read as a whole")
+        rows = self.rows()
+        return None if rows is None else self.resolve(rows)
+
+    def append(self, rows: DataFrame, number: int | None = None) -> None:
+        """Store a load's rows; the same ``number`` again replaces what it stored."""
+        if number is None:
+            number = max([0, *self.versions(), *self.versions("change")]) + 1
+        rows.write.mode("overwrite").parquet(f"{self.path}/change={number}")

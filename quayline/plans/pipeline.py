@@ -4,9 +4,10 @@
 ``silver``, ``gold`` and ``snapshots``. A run takes the raw feeds, merges new
 rows into staging and silver (incremental steps against the stored state),
 rebuilds the marts in full, takes a snapshot of each dimension and runs the
-data tests. Stored states are ``VersionedTable`` folders, so a run never
-overwrites a table it is reading, and each stored table cuts the lineage of
-the next step.
+data tests. Staging and silver are ``KeyedTable`` folders, to which a run adds
+its own rows only; all other states are ``VersionedTable`` folders. So a run
+never overwrites a table it is reading, and each stored table cuts the lineage
+of the next step.
 """
 
 from __future__ import annotations
@@ -18,9 +19,11 @@ from pyspark.sql import functions as F
 
 from quayline.operators import quality as q
 from quayline.operators.history import VALID_FROM
-from quayline.operators.tables import VersionedTable
+from quayline.operators.incremental import incremental_filter
+from quayline.operators.relational import latest_per_key
+from quayline.operators.tables import KeyedTable, VersionedTable
 from quayline.plans import models
-from quayline.plans.entities import BOOKINGS, HOSTS, LISTINGS, Entity
+from quayline.plans.entities import BOOKINGS, ENTITIES, HOSTS, LISTINGS, Entity
 
 ENTITY_ORDER = (BOOKINGS, LISTINGS, HOSTS)
 
@@ -31,26 +34,49 @@ class SqlTrack:
         self.root = root.rstrip("/")
 
     def table(self, layer: str, name: str) -> VersionedTable:
+        if layer in ("staging", "silver"):
+            return self.keyed(layer, ENTITIES[name.split("_", 1)[1]])
         return VersionedTable(self.spark, f"{self.root}/{layer}/{name}")
 
+    def keyed(self, layer: str, entity: Entity) -> KeyedTable:
+        """The staging or silver table of ``entity``.
+
+        Later load runs replace a key's row, whatever it says. Rows without a
+        key replace nothing: there is one for each load run that had any.
+        """
+        name = f"{'stg' if layer == 'staging' else layer}_{entity.name}"
+        return KeyedTable(self.spark, f"{self.root}/{layer}/{name}", lambda rows: latest_per_key(
+            rows, [entity.key], [F.col("ingested_at").desc()], null_key_split="ingested_at"))
+
     def read(self, layer: str, name: str) -> DataFrame | None:
         return self.table(layer, name).read()
 
     def write(self, layer: str, name: str, df: DataFrame) -> DataFrame:
         """Store ``df`` as the table's next state and return what was stored."""
         t = self.table(layer, name)
-        version = (t.versions() or [0])[-1] + 1
+        version = max([0, *t.versions(), *t.versions("change")]) + 1
         t.write(df, version)
         return t.read()
 
     # ---------------------------------------------------------------- steps
 
+    def load_staging(self, raw: DataFrame, entity: Entity) -> DataFrame:
+        """Merge a feed's new rows into staging; only those are written."""
+        table = self.keyed("staging", entity)
+        table.append(models.staging(incremental_filter(raw, table.rows()), entity))
+        return table.read()
+
+    def load_silver(self, stg: DataFrame, entity: Entity, staging_unique: bool = False) -> DataFrame:
+        """Merge staging rows newer than silver into it; only those are written."""
+        table = self.keyed("silver", entity)
+        table.append(models.silver(incremental_filter(stg, table.rows()), entity,
+                                   staging_unique=staging_unique))
+        return table.read()
+
     def load_entity(self, raw: DataFrame, entity: Entity) -> None:
         """Merge a feed's new rows into staging, then staging's new rows into silver."""
-        stg_name, slv_name = f"stg_{entity.name}", f"silver_{entity.name}"
-        stg = self.write("staging", stg_name,
-                          models.staging(raw, entity, self.read("staging", stg_name)))
-        self.write("silver", slv_name, models.silver(stg, entity, self.read("silver", slv_name)))
+        self.load_staging(raw, entity)
+        self.load_silver(self.keyed("staging", entity).rows(), entity)
 
     def build_marts(self) -> None:
         sb = self.read("silver", "silver_bookings")

@@ -35,6 +35,18 @@ def test_second_run_needs_only_newer_rows(spark, sf0001, tmp_path, job, entity,
     assert_same_rows(spark_rows(SqlTrack(spark, root).read(layer, name)), spark_rows(continued), name)
 
 
+def test_a_small_run_writes_its_own_rows_only(spark, sf0001, tmp_path):
+    feed = read_feed(spark, sf0001, BOOKINGS)
+    last = feed.agg(F.max("ingested_at")).first()[0]
+    track = SqlTrack(spark, str(tmp_path))
+    track.load_entity(feed.where(F.col("ingested_at") < F.lit(last)), BOOKINGS)
+    track.load_entity(feed, BOOKINGS)
+    table = track.keyed("silver", BOOKINGS)
+    run = spark.read.parquet(f"{table.path}/change=2")
+    assert 0 < run.count() < table.read().count() / 4
+    assert [r[0] for r in run.select("ingested_at").distinct().collect()] == [last]
+
+
 def test_marts_are_stored_with_their_key_tests(spark, sf0001, tmp_path):
     root = f"{tmp_path}/tables"
     fact, table = layers.gold_fact_bookings(spark, sf0001, root), layers.obt(spark, sf0001, root)
