@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quayline.operators.history import VALID_FROM, VALID_TO, as_of
+from quayline.operators.history import VALID_FROM, VALID_TO, as_of, join_as_of
 from quayline.plans import models
-from quayline.plans.entities import HOSTS, LISTINGS, Entity
+from quayline.plans.entities import BOOKINGS, HOSTS, LISTINGS, Entity
 from quayline.plans.pipeline import SqlTrack
 from quayline.plans.runs import load_runs
 from quayline.session import workspace
@@ -137,3 +137,26 @@ def listings_as_of(spark: SparkSession, folder: str, instant: str = AS_OF_INSTAN
     hist = models.snapshot_replay(read_feed(spark, folder, LISTINGS), LISTINGS)
     cols = [c for c in LISTINGS.silver_columns() if c not in ("ingested_at", "source_file")]
     return as_of(hist, instant).select(*cols, VALID_FROM, VALID_TO)
+
+
+def obt_at_booking_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Every current booking with its listing and host as they stood when it was made.
+
+    The listing is the snapshot version in force at the booking's ``created_at``,
+    the host that version's owner at the same instant. A side that wasn't known
+    yet is NULL; a later version never stands in for it.
+    """
+    bookings = models.silver(models.staging(read_feed(spark, folder, BOOKINGS), BOOKINGS), BOOKINGS,
+                             staging_unique=True)
+    facts = bookings.select("booking_id", "listing_id", "booking_date", "nights_booked", "total_amount",
+                            "booking_status", F.col("created_at").alias("booking_created_at"),
+                            F.col("ingested_at").alias("booking_ingested_at"))
+    listing = {c: c for c in ("property_type", "room_type", "city", "country", "price_per_night",
+                              "price_per_night_tag")}
+    host = {c: c for c in ("host_id", "host_name", "is_superhost", "response_rate", "response_rate_tag")}
+    listed = join_as_of(facts, "listing_id", "booking_created_at",
+                        models.snapshot_replay(read_feed(spark, folder, LISTINGS), LISTINGS), "listing_id",
+                        listing | {VALID_FROM: "listing_valid_from", "host_id": "_owner"})
+    return join_as_of(listed, "_owner", "booking_created_at",
+                      models.snapshot_replay(read_feed(spark, folder, HOSTS), HOSTS), "host_id",
+                      host | {VALID_FROM: "host_valid_from"}).drop("_owner")

@@ -6,10 +6,12 @@ session's checkpoint directory and returns the resulting table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import reduce
+
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quayline.operators.quality import check_track_parity, expectation_counts as count_rules
+from quayline.operators.quality import check_track_parity
 from quayline.plans import models
 from quayline.plans.entities import BOOKINGS, HOSTS, LISTINGS
 from quayline.session import workspace
@@ -61,46 +63,56 @@ def dim_listings(spark: SparkSession, folder: str) -> DataFrame:
     return _tracks(spark, folder, (LISTINGS,))["listings"].dimension()
 
 
-def _stream_marts(tracks) -> tuple[DataFrame, DataFrame]:
-    sb = tracks["bookings"].current_state()
-    sl = tracks["listings"].current_state()
-    sh = tracks["hosts"].current_state()
-    fact = models.gold_fact_bookings(sb, sl, with_created_at=False)
-    big = models.obt(sb, sl, sh, stream_track=True)
-    return fact, big
+def _store_mart(spark: SparkSession, root: str, name: str, rows: DataFrame) -> DataFrame:
+    """Rebuild a mart in full. Its key expectation is counted while it is written; all rows are kept."""
+    seen = Observation(name)
+    (rows.observe(seen, F.count(F.lit(1)).alias("checked"),
+                  F.count_if(F.col("booking_id").isNull()).alias("failed"))
+     .write.mode("overwrite").parquet(f"{root}/gold/{name}"))
+    counts = [(name, "valid_booking_id", seen.get["checked"], seen.get["failed"])]
+    spark.createDataFrame(counts, "dataset string, expectation string, rows_checked long, rows_failed long"
+                          ).write.mode("overwrite").parquet(f"{root}/gold/{name}_expectations")
+    return spark.read.parquet(f"{root}/gold/{name}")
+
+
+def build_stream_marts(spark: SparkSession, tracks: dict[str, EntityTrack], root: str,
+                       names=("stream_gold_fact_bookings", "stream_obt")) -> dict[str, DataFrame]:
+    """Rebuild the named marts from the folded tables and return what was stored."""
+    sb, sl, sh = (tracks[name].current_state() for name in ("bookings", "listings", "hosts"))
+    plans = {"stream_gold_fact_bookings": lambda: models.gold_fact_bookings(sb, sl, with_created_at=False),
+             "stream_obt": lambda: models.obt(sb, sl, sh, stream_track=True)}
+    return {name: _store_mart(spark, root, name, plans[name]()) for name in names}
 
 
 def stream_gold_fact_bookings(spark: SparkSession, folder: str) -> DataFrame:
     """The streaming track's booking fact, rebuilt in batch from the folded tables."""
-    return _stream_marts(_tracks(spark, folder))[0]
+    root, name = workspace(spark, "stream-track"), "stream_gold_fact_bookings"
+    return build_stream_marts(spark, run_tracks(spark, folder, root), root, (name,))[name]
 
 
 def stream_obt(spark: SparkSession, folder: str) -> DataFrame:
     """The streaming track's one big table, rebuilt in batch from the folded tables."""
-    return _stream_marts(_tracks(spark, folder))[1]
+    root = workspace(spark, "stream-track")
+    return build_stream_marts(spark, run_tracks(spark, folder, root), root, ("stream_obt",))["stream_obt"]
 
 
-def stream_track_update(spark: SparkSession, folder: str) -> DataFrame:
-    """One full update of the streaming track; returns the rows of the big table."""
-    root = workspace(spark, "stream-update")
-    tracks = run_tracks(spark, folder, root)
-    fact, big = _stream_marts(tracks)
-    fact.write.mode("overwrite").parquet(f"{root}/gold/stream_gold_fact_bookings")
-    big.write.mode("overwrite").parquet(f"{root}/gold/stream_obt")
-    return spark.read.parquet(f"{root}/gold/stream_obt")
+def stream_track_update(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """One full update of the streaming track; returns the rows of the big table.
+
+    Run again with the same ``root``, it reads only files not seen before.
+    """
+    root = root or workspace(spark, "stream-update")
+    return build_stream_marts(spark, run_tracks(spark, folder, root), root)["stream_obt"]
 
 
 def expectation_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows checked and failing per dataset and named expectation of the streaming track."""
-    tracks = _tracks(spark, folder)
-    fact, big = _stream_marts(tracks)
-    out = None
-    for name in ("bookings", "listings", "hosts"):
-        part = tracks[name].expectation_counts()
-        out = part if out is None else out.unionByName(part)
-    rule = {"valid_booking_id": F.col("booking_id").isNotNull()}
-    return (out.unionByName(count_rules("stream_gold_fact_bookings", fact, rule))
-            .unionByName(count_rules("stream_obt", big, rule)))
+    root = workspace(spark, "stream-track")
+    tracks = run_tracks(spark, folder, root)
+    parts = [tracks[name].expectation_counts() for name in ("bookings", "listings", "hosts")]
+    parts += [spark.read.parquet(f"{root}/gold/{name}_expectations")
+              for name in build_stream_marts(spark, tracks, root)]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def cdc_out_of_order_replay(spark: SparkSession, folder: str) -> DataFrame:

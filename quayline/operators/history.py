@@ -171,3 +171,24 @@ def as_of(history: DataFrame, instant: Column | str) -> DataFrame:
     t = utc_instant(instant) if isinstance(instant, str) else instant
     return history.where((F.col(VALID_FROM) <= t)
                          & (F.col(VALID_TO).isNull() | (F.col(VALID_TO) > t)))
+
+
+def join_as_of(facts: DataFrame, key: str, at: str, history: DataFrame, history_key: str,
+               columns: dict[str, str]) -> DataFrame:
+    """``facts`` with the version of their ``key`` that was in force at ``at``.
+
+    ``columns`` maps columns of ``history`` to their names in the result. They
+    are NULL where the key or the instant is NULL or no version was in force;
+    facts are neither lost nor repeated.
+
+    A key has at most one version per load run, so its versions travel as one
+    short array and the join is on equal keys: no range is joined, and adaptive
+    execution can split a key that holds a large share of the facts.
+    """
+    versions = history.where(F.col(history_key).isNotNull()).groupBy(F.col(history_key).alias("_key")).agg(
+        F.collect_list(F.struct(F.col(VALID_FROM).alias("_from"), F.col(VALID_TO).alias("_to"),
+                                *[F.col(c).alias(name) for c, name in columns.items()])).alias("_versions"))
+    held = F.try_element_at(F.filter("_versions", lambda v: (v["_from"] <= F.col(at)) & (
+        v["_to"].isNull() | (v["_to"] > F.col(at)))), F.lit(1))
+    return (facts.join(versions, F.col(key) == F.col("_key"), "left").withColumn("_held", held)
+            .select(*facts.columns, *[F.col("_held")[name].alias(name) for name in columns.values()]))

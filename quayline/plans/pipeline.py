@@ -17,9 +17,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayline.functions.parsing import utc_instant
 from quayline.operators import quality as q
 from quayline.operators.history import VALID_FROM
-from quayline.operators.incremental import incremental_filter
+from quayline.operators.incremental import DEFAULT_FLOOR, incremental_filter
 from quayline.operators.relational import latest_per_key
 from quayline.operators.tables import KeyedTable, VersionedTable
 from quayline.plans import models
@@ -93,7 +94,8 @@ class SqlTrack:
         history = self.read("snapshots", name)
         new = raw
         if history is not None:
-            new = raw.where(F.col("ingested_at") > history.select(F.max(VALID_FROM)).scalar())
+            known = F.coalesce(history.select(F.max(VALID_FROM)).scalar(), utc_instant(DEFAULT_FLOOR))
+            new = raw.where(F.col("ingested_at") > known)
         return self.write("snapshots", name, models.snapshot_catch_up(history, new, entity))
 
     def run(self, raws: Mapping[str, DataFrame]) -> DataFrame:

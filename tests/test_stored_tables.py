@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quayline.functions.parsing import utc_instant
-from quayline.jobs import history, layers
+from quayline.jobs import history, layers, stream
 from quayline.plans.entities import BOOKINGS, HOSTS, LISTINGS
 from quayline.plans.pipeline import SqlTrack
 from quayline.sources.feeds import read_feed
@@ -56,3 +56,11 @@ def test_marts_are_stored_with_their_key_tests(spark, sf0001, tmp_path):
     failures = {r["test_name"]: r["failures"] for r in track.read("tests", "obt_key").collect()}
     assert failures == {"not_null_obt_booking_id": table.where("booking_id is null").count(),
                         "unique_obt_booking_id": 0}
+
+
+def test_stream_marts_are_stored_with_their_expectations(spark, sf0001, tmp_path):
+    table = stream.stream_track_update(spark, sf0001, str(tmp_path))
+    for name in ("stream_gold_fact_bookings", "stream_obt"):
+        assert spark.read.parquet(f"{tmp_path}/gold/{name}").count() == table.count() > 0
+        counts = spark.read.parquet(f"{tmp_path}/gold/{name}_expectations").collect()
+        assert [tuple(r) for r in counts] == [(name, "valid_booking_id", table.count(), 0)]
