@@ -58,30 +58,48 @@ def nearest_cells(x: np.ndarray, books: tuple[np.ndarray, np.ndarray], visits: i
     return np.take_along_axis(a * size + b, best, 1)
 
 
+def cell_ranks(first: np.ndarray, second: np.ndarray, cells: np.ndarray) -> np.ndarray:
+    """How many grid cells are as near as each of ``cells``, itself included.
+
+    ``first`` and ``second`` are one vector's distances to both codebooks. Their
+    sums aren't listed: for each centre of one half, the other half's sorted
+    distances tell how many cells are near enough.
+    """
+    total = first[cells // len(second)] + second[cells % len(second)]
+    room = total[:, None] - first + 1e-12  # equally near cells count, whatever the rounding
+    return np.searchsorted(np.sort(second), room, side="right").sum(1)
+
+
 def _visits_needed(vectors: DataFrame, sample: np.ndarray, books, similarity: float,
                    recall: float) -> int:
     """How many cells find a share ``recall`` of the sample's links, found by brute force."""
-    cells = len(books[0]) * len(books[1])
-    rank = np.empty((len(sample), cells), np.int64)
-    np.put_along_axis(rank, nearest_cells(sample, books, cells), np.arange(cells)[None, :], 1)
+    half = len(books[0][0])
 
-    def run(batches):
+    def link(batches):
         for batch in batches:
             x = _unit(matrix(batch["v"]))
             cosine = x @ sample.T
             at, of = np.nonzero((cosine >= similarity) & (cosine < 1 - 1e-12))
-            yield pd.DataFrame({"probe": of, "rank": rank[of, nearest_cells(x, books, 1)[at, 0]]})
+            yield pd.DataFrame({"probe": of, "cell": nearest_cells(x, books, 1)[at, 0]})
+
+    def rank(batches):
+        for batch in batches:
+            for probe, rows in batch.groupby("probe"):
+                x = sample[probe: probe + 1]
+                near = cell_ranks(_distances(x[:, :half], books[0])[0], _distances(x[:, half:], books[1])[0],
+                                  rows["cell"].to_numpy())
+                yield rows[["probe", "n"]].assign(rank=near)
 
     # Every probe weighs the same, however many links it has.
-    ranks = vectors.select("v").mapInPandas(run, "probe long, rank long").groupBy(
-        "probe", "rank").agg(F.count(F.lit(1)).alias("n"))
+    ranks = (vectors.select("v").mapInPandas(link, "probe long, cell long").groupBy("probe", "cell")
+             .agg(F.count(F.lit(1)).alias("n")).mapInPandas(rank, "probe long, n long, rank long"))
     share = F.col("n") / F.sum("n").over(Window.partitionBy("probe"))
     found = (ranks.withColumn("share", share).groupBy("rank").agg(F.sum("share").alias("share"))
              .toPandas().sort_values("rank"))
     if found.empty:
         return 1
     reached = found["share"].cumsum() / found["share"].sum()
-    return int(found["rank"][reached >= recall - 1e-9].iloc[0]) + 1
+    return int(found["rank"][reached >= recall - 1e-9].iloc[0])
 
 
 def _local_roots(q: np.ndarray, d: np.ndarray, q_ids: np.ndarray, d_ids: np.ndarray):

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from quayline.llm.storage import stored
 from quayline.llm.vectors import bounded_sample, matrix, usable
 
-_SLICE = 8192  # data vectors that meet a group of queries at once
+_SLICE = 8192  # data vectors that meet a block of queries at once
+_BLOCK = 2048  # queries of a group that are scored at once
 _EXACT = 2.0**53  # whole numbers below this are exact in double precision
 
 
@@ -42,15 +43,11 @@ def _best(k: int):
         score = _scores(np.stack(asked["v"].to_numpy()), np.stack(data["v"].to_numpy()))
         out = []
         for q_id, row in zip(q_ids, score):
-            others = np.flatnonzero(ids != q_id)
-            row = row[others]
+            near = np.arange(len(row))
             if len(row) > k:
-                least = np.partition(row, len(row) - k)[len(row) - k]
-                near = np.flatnonzero(row >= least)
-                others, row = others[near], row[near]
-            top = np.argsort(-row, kind="stable")[:k]
-            out.append(pd.DataFrame({"query_id": q_id, "vec_id": ids[others[top]],
-                                     "score": row[top]}))
+                near = np.flatnonzero(row >= np.partition(row, len(row) - k)[len(row) - k])
+            top = near[np.argsort(-row[near], kind="stable")[:k]]
+            out.append(pd.DataFrame({"query_id": q_id, "vec_id": ids[top], "score": row[top]}))
         return pd.concat(out)
     return run
 
@@ -62,10 +59,11 @@ def top_inner_products(queries: DataFrame, data: DataFrame, k: int = 20,
     Both tables hold ``(id, v)``, with ids that don't repeat and ``v`` an array
     of longs. A row whose id is the query's own is no candidate; ties go to the
     smaller id. Pivots are at most ``most_pivots`` of the queries, about
-    one for every ``group_rows``. Groups and data meet slice by slice, so a
-    crowded region costs more tasks, not larger ones.
+    one for every ``group_rows``. Equal queries are searched once, and groups
+    and data meet in blocks, so a crowded region costs more tasks, not larger ones.
     """
-    spark = queries.sparkSession
+    spark, everyone = queries.sparkSession, queries
+    queries = stored(everyone.groupBy("v").agg(F.min("id").alias("id")), "distinct")
     n_queries = queries.count()
     schema = "query_id long, rank int, vec_id long, score long"
     if not n_queries:
@@ -112,19 +110,32 @@ def top_inner_products(queries: DataFrame, data: DataFrame, k: int = 20,
             yield batch.iloc[at].assign(group=live[group])
 
     sent = stored(data.mapInPandas(needed, "id long, v array<long>, group long"), "needed")
-    slices = stored(sent.groupBy("group").agg(
-        F.ceil(F.count(F.lit(1)) / _SLICE).alias("slices")), "slices")
-    met = (sent.join(slices, "group")
-           .select("group", F.pmod(F.xxhash64("id"), "slices").alias("slice"), "id", "v",
+    layout = stored(
+        sent.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / _SLICE).alias("slices")).join(
+            asked.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / _BLOCK).alias("blocks")), "group"), "layout")
+
+    def part(n: str):
+        return F.pmod(F.xxhash64("id"), n)
+
+    def every(n: str):
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+
+    met = (sent.join(layout, "group")
+           .select("group", part("slices").alias("slice"), every("blocks").alias("block"), "id", "v",
                    F.lit(False).alias("asks"))
-           .unionByName(asked.join(slices, "group").select(
-               "group", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1)).alias("slice"),
-               "id", "v", F.lit(True).alias("asks"))))
-    found = met.groupBy("group", "slice").applyInPandas(
-        _best(k), "query_id long, vec_id long, score long").distinct()
+           .unionByName(asked.join(layout, "group").select(
+               "group", every("slices").alias("slice"), part("blocks").alias("block"), "id", "v",
+               F.lit(True).alias("asks"))))
+    # One match more than asked for, as each of the equal queries leaves out its own row.
+    found = met.groupBy("group", "slice", "block").applyInPandas(
+        _best(k + 1), "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-            .select("query_id", "rank", "vec_id", "score"))
+    best = (found.withColumn("n", F.row_number().over(order)).where(F.col("n") <= k + 1)
+            .groupBy("query_id").agg(F.sort_array(F.collect_list(F.struct("n", "vec_id", "score"))).alias("best"))
+            .join(queries.withColumnRenamed("id", "query_id"), "query_id").select("v", "best"))
+    own = F.slice(F.filter("best", lambda x: x["vec_id"] != F.col("id")), 1, k)
+    return (everyone.join(best, "v").select(F.col("id").alias("query_id"), F.posexplode(own).alias("at", "match"))
+            .select("query_id", (F.col("at") + 1).alias("rank"), "match.vec_id", "match.score"))
 
 
 def whole_numbers(df: DataFrame, id_col: str = "vec_id", vec_col: str = "embedding",

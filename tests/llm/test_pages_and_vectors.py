@@ -5,7 +5,8 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from quayline.llm.embedding_dedup import near_duplicate_vectors
+from quayline.llm import nearest
+from quayline.llm.embedding_dedup import cell_ranks, near_duplicate_vectors, nearest_cells
 from quayline.llm.main_text import block_vectors, main_texts, trained_labeller
 from quayline.llm.html_blocks import page_blocks
 from quayline.llm.nearest import top_inner_products, whole_numbers
@@ -120,3 +121,27 @@ def test_top_scores_match_brute_force(spark, vectors):
     few = top_inner_products(data.where("id = 1"), data.where("id < 3"), k=20).collect()
     assert sorted(r.vec_id for r in few) == [0, 2]
     assert top_inner_products(data.limit(0), data).collect() == []
+
+
+def test_equal_and_crowded_queries(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "_BLOCK", 16)
+    monkeypatch.setattr(nearest, "_SLICE", 64)
+    rng = np.random.default_rng(8)
+    x = rng.integers(-9, 9, (300, 4))
+    x[:100] = x[0]  # a third of all rows are equal
+    data = spark.createDataFrame(list(enumerate(x.tolist())), "id long, v array<long>")
+    found = {}
+    for r in top_inner_products(data, data, k=5).collect():
+        found.setdefault(r.query_id, {})[r.rank] = (r.vec_id, r.score)
+    for q in range(300):
+        score = x @ x[q]
+        best = [i for i in np.lexsort((np.arange(300), -score)) if i != q][:5]
+        assert found[q] == {n + 1: (i, score[i]) for n, i in enumerate(best)}
+
+
+def test_ranks_of_grid_cells():
+    rng = np.random.default_rng(2)
+    books = rng.standard_normal((6, 3)), rng.standard_normal((5, 3))
+    x = rng.standard_normal((1, 6))
+    first, second = (((part - book)**2).sum(1) for part, book in zip((x[0, :3], x[0, 3:]), books))
+    assert cell_ranks(first, second, nearest_cells(x, books, 30)[0]).tolist() == list(range(1, 31))
