@@ -7,10 +7,15 @@ a stored history is continued through the load runs that came after it.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quayline.operators.history import VALID_FROM, VALID_TO, as_of, join_as_of
+from quayline.operators.history import (
+    VALID_FROM, VALID_TO, as_of, join_as_of, newest_versions, snapshot_changes)
+from quayline.operators.quality import differing_rows
+from quayline.operators.tables import KeyedTable
 from quayline.plans import models
 from quayline.plans.entities import BOOKINGS, HOSTS, LISTINGS, Entity
 from quayline.plans.pipeline import SqlTrack
@@ -53,6 +58,53 @@ def listings_snapshot_alternate_runs(spark: SparkSession, folder: str) -> DataFr
     return models.snapshot_replay_every_other(raw, LISTINGS, load_runs(raw))
 
 
+def snapshot_each_run(spark: SparkSession, raw: DataFrame, entity: Entity, path: str) -> DataFrame:
+    """Take a snapshot after every load run of ``raw`` and log what each of them changed.
+
+    The history is stored under ``path`` and carried from run to run; runs that
+    it already holds are left as they are. Each run writes only the versions it
+    opens and closes. A history that differs from the one built in a single pass
+    over all runs is an error.
+    """
+    table = KeyedTable(spark, path, lambda rows: newest_versions(rows, [entity.key]))
+    runs = sorted(r[0] for r in raw.select("ingested_at").distinct().collect())  # one for each scheduled load
+    done = set(table.versions("change"))
+    for number, run in enumerate(runs):
+        if number not in done:
+            arrived = raw.where(F.col("ingested_at") == F.lit(run))
+            states = models.derive_silver(models.per_run_latest(arrived, entity), entity)
+            table.append(snapshot_changes(table.read(), states.select(*entity.silver_columns()), [entity.key],
+                                          entity.tracked, F.lit(run)), number)
+    if runs:
+        wrong = differing_rows(table.read(), models.snapshot_replay(raw, entity)).count()
+        if wrong:
+            raise ValueError(f"{wrong} versions of {entity.name} differ from the history built in one pass")
+    name = F.lit(f"{entity.name}_snapshot").alias("snapshot")
+    every = raw.select(F.col("ingested_at").alias("as_of")).distinct()
+    if not runs:
+        return every.select(name, "as_of", *[F.lit(0).cast("long").alias(c) for c in (
+            "versions_opened", "versions_closed", "open_versions")])
+    closed = F.col(VALID_TO).isNotNull()
+    counts = table.rows().groupBy(F.coalesce(VALID_TO, VALID_FROM).alias("as_of")).agg(
+        F.count_if(~closed).alias("versions_opened"), F.count_if(closed).alias("versions_closed"))
+    until = Window.orderBy("as_of").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return every.join(counts, "as_of", "left").na.fill(0).select(
+        name, "as_of", "versions_opened", "versions_closed",
+        F.sum(F.col("versions_opened") - F.col("versions_closed")).over(until).alias("open_versions"))
+
+
+def snapshot_run_by_run_log(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Versions that each load run opened and closed in the host and listing histories.
+
+    Both histories are kept under ``root`` and continued by a later call with it.
+    """
+    root = root or workspace(spark, "snapshot-runs")
+    with ThreadPoolExecutor(2) as pool:
+        hosts, listings = pool.map(lambda e: snapshot_each_run(
+            spark, read_feed(spark, folder, e), e, f"{root}/{e.name}_snapshot"), (HOSTS, LISTINGS))
+    return hosts.unionByName(listings)
+
+
 def interval_problems(snapshot: str, hist: DataFrame, current: DataFrame,
                       entity: Entity) -> DataFrame:
     """Per key: open_count, overlap, gap, empty and stale_open problems of one history."""

@@ -6,17 +6,20 @@ session's checkpoint directory and returns the resulting table.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayline.operators.quality import check_track_parity
+from quayline.operators.relational import union_table_counts
 from quayline.plans import models
 from quayline.plans.entities import BOOKINGS, HOSTS, LISTINGS
 from quayline.session import workspace
 from quayline.sources.feeds import read_feed
 from quayline.streaming.cdc import EntityTrack, run_tracks
+from quayline.streaming.ingest import IngestSpec, create_raw_table, ingest_tables
 
 
 def _tracks(spark: SparkSession, folder: str, entities=(HOSTS, LISTINGS, BOOKINGS)):
@@ -105,6 +108,23 @@ def stream_track_update(spark: SparkSession, folder: str, root: str | None = Non
     return build_stream_marts(spark, run_tracks(spark, folder, root), root)["stream_obt"]
 
 
+def update_from_files(spark: SparkSession, specs: Sequence[IngestSpec], raw_folder: str, root: str) -> DataFrame:
+    """Land the files that have arrived, update the streaming track and return every table's ``row_count``.
+
+    ``specs`` describe one raw table for each entity, ``<raw_folder>/<entity>_raw``.
+    These are read as streams, so with the same folders a later call reads new
+    files and new raw rows only. The marts are rebuilt.
+    """
+    for spec in specs:
+        create_raw_table(spark, spec)
+    ingest_tables(spark, specs)
+    tracks = run_tracks(spark, raw_folder, root, file_pattern="{entity}_raw")
+    tables = {f"bronze_{name}": track.bronze() for name, track in tracks.items()}
+    tables |= {f"cdc_silver_{name}": track.current_state() for name, track in tracks.items()}
+    tables |= {f"dim_{name}": track.dimension() for name, track in tracks.items() if track.keep_history}
+    return union_table_counts(tables | build_stream_marts(spark, tracks, root))
+
+
 def expectation_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows checked and failing per dataset and named expectation of the streaming track."""
     root = workspace(spark, "stream-track")

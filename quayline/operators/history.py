@@ -68,6 +68,37 @@ def snapshot_check(history: DataFrame | None, current: DataFrame, keys: Sequence
             .unionByName(closing.select(*cols)).unionByName(new_rows.select(*cols)))
 
 
+def snapshot_changes(history: DataFrame | None, current: DataFrame, keys: Sequence[str],
+                     check_cols: Sequence[str], as_of: Column) -> DataFrame:
+    """What one snapshot run by the check rule writes: versions it opens and versions it closes.
+
+    Opened versions have no ``valid_to``. Closed ones repeat the stored version,
+    with ``valid_to`` set. ``newest_versions`` merges them into the history, so a
+    run's cost of writing follows what changed. ``current`` needs to hold only
+    keys that may have changed.
+    """
+    cur = current.where(_not_null(keys))
+    never = F.lit(None).cast("timestamp")
+    if history is None:
+        return cur.withColumn(VALID_FROM, as_of).withColumn(VALID_TO, never)
+    columns = current.columns
+    stored = history.where(F.col(VALID_TO).isNull()).select(
+        *keys, _tracked(check_cols).alias("_held"), F.struct(
+            *columns, VALID_FROM, as_of.alias(VALID_TO)).alias("_closed"))
+    new = F.struct(*columns, as_of.alias(VALID_FROM), never.alias(VALID_TO))
+    seen = cur.select(*keys, _tracked(check_cols).alias("_seen"), new.alias("_opened"))
+    return (seen.join(stored, list(keys), "left")
+            .where(F.col("_held").isNull() | ~F.col("_seen").eqNullSafe(F.col("_held")))
+            .select(F.explode(F.array_compact(F.array("_opened", "_closed"))).alias("_version"))
+            .select("_version.*"))
+
+
+def newest_versions(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The history that ``snapshot_changes`` of all runs make up: closing a version replaces it."""
+    w = Window.partitionBy(*keys, VALID_FROM).orderBy(F.col(VALID_TO).desc_nulls_last())
+    return rows.withColumn("_n", F.row_number().over(w)).where("_n = 1").drop("_n")
+
+
 def snapshot_timestamp(history: DataFrame | None, current: DataFrame, keys: Sequence[str],
                        updated_at: str) -> DataFrame:
     """One snapshot run by the timestamp rule.

@@ -131,3 +131,13 @@ def reconcile_counts(counts: Sequence[tuple[str, DataFrame, Column | None]]) ->
     status = (F.when(F.col("expected").isNull(), F.lit("INFO"))
               .when(F.col("row_count") == F.col("expected"), F.lit("PASS")).otherwise(F.lit("FAIL")))
     return out.withColumn("status", status)
+
+
+def differing_rows(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Distinct rows that both tables don't hold equally often, with ``surplus`` on the left side.
+
+    One shuffle over both tables; columns are matched by name.
+    """
+    columns = left.columns
+    both = left.withColumn("surplus", F.lit(1)).unionByName(right.withColumn("surplus", F.lit(-1)))
+    return both.groupBy(*columns).agg(F.sum("surplus").alias("surplus")).where("surplus != 0")

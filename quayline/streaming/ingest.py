@@ -106,6 +106,12 @@ def read_raw(spark: SparkSession, spec: IngestSpec) -> DataFrame:
     return spark.read.schema(schema).parquet(spec.table_dir).select(*cols)
 
 
+def create_raw_table(spark: SparkSession, spec: IngestSpec) -> None:
+    """Make an empty raw table if there is none, so that it can be read before its first file arrives."""
+    if not _exists(spark, spec.table_dir):
+        read_raw(spark, spec).write.parquet(f"{spec.table_dir}/batch_id=-1")
+
+
 def read_file_log(spark: SparkSession, spec: IngestSpec) -> DataFrame:
     """Loaded files with their stamp, row count and batch id."""
     schema = "source_file string, ingested_at timestamp, rows bigint, batch_id bigint"
