@@ -118,6 +118,20 @@ def test_passages_are_found_and_cut(spark):
     assert all(passage[40] not in left[i].split() for i in range(1, 12))
 
 
+def test_most_changed_passages_are_found(spark):
+    rng, rows = random.Random(6), []
+    for n in range(0, 200, 2):
+        passage = words(rng, 60)
+        changed = list(passage)
+        for i in rng.sample(range(60), 6):
+            changed[i] = "other"
+        rows += [(n, " ".join(words(rng, 80) + passage + words(rng, 80))),
+                 (n + 1, " ".join(words(rng, 50) + changed + words(rng, 90)))]
+    found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all(r.other_id == r.doc_id - 1 and r.end - r.start >= 50 for r in found)
+    assert len({r.doc_id for r in found}) >= 90
+
+
 def test_passages_whose_parts_stand_in_earlier_documents(spark):
     rng = random.Random(8)
     passage = words(rng, 60)
