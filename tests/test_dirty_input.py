@@ -57,6 +57,30 @@ def test_bulk_load_keeps_exact_values_and_the_last_path(spark, tmp_path):
     assert {r.source_file for r in table.collect()} == {"/b/made-up.csv"}
 
 
+def test_bulk_load_takes_a_fixed_number_of_jobs_for_any_number_of_files(spark, tmp_path):
+    def load(folder: str, days: int) -> tuple[list, int]:
+        for day in range(days):
+            (tmp_path / folder / f"{day:03d}").mkdir(parents=True)
+            text = f"id,day\n1,{day}\n\n" if day % 2 else f"day,id\n{day},1\n{day},2\n"
+            (tmp_path / folder / f"{day:03d}" / "made-up.csv").write_text(text)
+            (tmp_path / folder / f"{day:03d}" / "bare.csv").write_text("id,Id,\n" if day else "")
+        jobs = len(tracker.getJobIdsForGroup(None))
+        found = bulk_load(spark, f"{tmp_path}/{folder}/*/*.csv", "many_test", str(tmp_path / "out"),
+                          logical_root=f"{tmp_path}/{folder}", concurrency=1).collect()
+        seen = spark.table("many_test.made_up").select("id", "day").collect()
+        assert spark.table("many_test.bare").count() == 0
+        return [tuple(r) for r in found] + [tuple(r) for r in seen], len(
+            tracker.getJobIdsForGroup(None)) - jobs
+
+    tracker = spark.sparkContext.statusTracker()
+    few, before = load("few", 4)
+    many, after = load("many", 16)
+    assert few == [("bare", "/003/bare.csv", 0, "id0,Id1,_c2"), ("made-up", "/003/made-up.csv", 1, "id,day"),
+                   ("1", "3")]
+    assert many[1:] == [("made-up", "/015/made-up.csv", 1, "id,day"), ("1", "15")]
+    assert 0 < before and after <= before + 5, (before, after)
+
+
 def test_feeds_stored_as_folders(spark, sf0001, tmp_path):
     spark.read.parquet(f"{sf0001}/host_feed.parquet").repartition(3).write.parquet(
         f"{tmp_path}/host_feed.parquet")
