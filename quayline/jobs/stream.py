@@ -140,7 +140,7 @@ def cdc_out_of_order_replay(spark: SparkSession, folder: str) -> DataFrame:
     raw = read_feed(spark, folder, BOOKINGS)
     runs = raw.select("ingested_at").distinct().withColumn(
         "_run", F.row_number().over(Window.orderBy("ingested_at")) - 1)
-    numbered = raw.join(runs, "ingested_at")
+    numbered = raw.join(F.broadcast(runs), "ingested_at")  # one row per load run
     track = EntityTrack(spark, BOOKINGS, workspace(spark, "cdc-replay"))
     for batch_id, delivery in enumerate((2, 0, 1, 0)):
         batch = numbered.where(F.col("_run") % 3 == delivery).drop("_run").select(*raw.columns)
