@@ -43,9 +43,12 @@ def filter_min_nights(df: DataFrame, min_nights: int | None = None,
 
 
 def filter_by_flag(df: DataFrame, flag: int = 2) -> DataFrame:
-    """Flag 1 keeps multi-night bookings, any other flag single-night ones; sorted by nights."""
+    """Flag 1 keeps multi-night bookings, any other flag single-night ones; sorted by nights.
+
+    Bookings of equal nights go by a hash of the row, so that many tasks share their sorting.
+    """
     cond = F.col("nights_booked") > 1 if flag == 1 else F.col("nights_booked") == 1
-    return df.where(cond).orderBy(F.col("nights_booked").asc())
+    return df.where(cond).orderBy(F.col("nights_booked").asc(), F.xxhash64(*df.columns))
 
 
 def filter_in(df: DataFrame, col: str, values: Iterable) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quayline.jobs.history import snapshot_each_run
 from quayline.jobs.stream import update_from_files
+from quayline.operators.relational import filter_by_flag
 from quayline.operators.tables import KeyedTable
 from quayline.plans import models
 from quayline.plans.entities import BOOKINGS, HOSTS, LISTINGS
@@ -76,3 +77,13 @@ def test_tables_after_each_delivery_of_files(spark, tmp_path):
     second = update()
     assert (second["bronze_listings"], second["cdc_silver_listings"], second["dim_listings"]) == (5, 3, 4)
     assert second["stream_gold_fact_bookings"] == 2 and second["cdc_silver_hosts"] == 1
+
+
+def test_bookings_of_equal_nights_are_sorted_by_many_tasks(spark):
+    made_up = spark.range(4000, numPartitions=4).selectExpr("id as booking_id", "1 as nights_booked")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = filter_by_flag(made_up).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len(rows) > 1 and sum(r["count"] for r in rows) == 4000
