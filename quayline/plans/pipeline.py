@@ -77,7 +77,8 @@ class SqlTrack:
     def load_entity(self, raw: DataFrame, entity: Entity) -> None:
         """Merge a feed's new rows into staging, then staging's new rows into silver."""
         self.load_staging(raw, entity)
-        self.load_silver(self.keyed("staging", entity).rows(), entity)
+        # Its stored rows differ in key or load run, and reading silver picks each key's latest.
+        self.load_silver(self.keyed("staging", entity).rows(), entity, staging_unique=True)
 
     def build_marts(self) -> None:
         sb = self.read("silver", "silver_bookings")

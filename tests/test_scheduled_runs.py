@@ -11,8 +11,10 @@ from quayline.operators.relational import filter_by_flag
 from quayline.operators.tables import KeyedTable
 from quayline.plans import models
 from quayline.plans.entities import BOOKINGS, HOSTS, LISTINGS
+from quayline.plans.pipeline import SqlTrack
 from quayline.sources.feeds import read_feed
 from quayline.streaming.ingest import IngestSpec, read_raw
+from tests.compare import assert_same_rows, spark_rows
 
 
 def test_snapshot_log_run_by_run(spark, data_root, tmp_path):
@@ -79,6 +81,22 @@ def test_tables_after_each_delivery_of_files(spark, tmp_path):
     assert second["stream_gold_fact_bookings"] == 2 and second["cdc_silver_hosts"] == 1
 
 
+def test_loading_silver_does_not_sort_staging_again(spark, sf0001, tmp_path, monkeypatch):
+    track, plans = SqlTrack(spark, str(tmp_path)), []
+    append = KeyedTable.append
+
+    def spied(table, rows, number=None):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        append(table, rows, number)
+    monkeypatch.setattr(KeyedTable, "append", spied)
+    raw = read_feed(spark, sf0001, BOOKINGS)
+    for until in ("2026-06-01", "2026-09-01", "2027-01-01"):
+        track.load_entity(raw.where(F.col("ingested_at") < until), BOOKINGS)
+    assert ["Window" in p for p in plans] == [True, False] * 3
+    whole = models.silver(models.staging(raw, BOOKINGS), BOOKINGS)
+    assert_same_rows(spark_rows(track.read("silver", "silver_bookings")), spark_rows(whole), "silver")
+
+
 def test_bookings_of_equal_nights_are_sorted_by_many_tasks(spark):
     made_up = spark.range(4000, numPartitions=4).selectExpr("id as booking_id", "1 as nights_booked")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
