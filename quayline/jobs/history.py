@@ -62,9 +62,9 @@ def snapshot_each_run(spark: SparkSession, raw: DataFrame, entity: Entity, path:
     """Take a snapshot after every load run of ``raw`` and log what each of them changed.
 
     The history is stored under ``path`` and carried from run to run; runs that
-    it already holds are left as they are. Each run writes only the versions it
-    opens and closes. A history that differs from the one built in a single pass
-    over all runs is an error.
+    it already holds are left as they are. Each run sorts only the versions of
+    keys that arrived, and writes only those it opens and closes. A history
+    that differs from the one built in a single pass over all runs is an error.
     """
     table = KeyedTable(spark, path, lambda rows: newest_versions(rows, [entity.key]))
     runs = sorted(r[0] for r in raw.select("ingested_at").distinct().collect())  # one for each scheduled load
@@ -73,7 +73,11 @@ def snapshot_each_run(spark: SparkSession, raw: DataFrame, entity: Entity, path:
         if number not in done:
             arrived = raw.where(F.col("ingested_at") == F.lit(run))
             states = models.derive_silver(models.per_run_latest(arrived, entity), entity)
-            table.append(snapshot_changes(table.read(), states.select(*entity.silver_columns()), [entity.key],
+            states = states.select(*entity.silver_columns())
+            arrivals = workspace(spark, f"{entity.name}-arrived")
+            states.write.parquet(arrivals)
+            states = spark.read.schema(states.schema).parquet(arrivals)
+            table.append(snapshot_changes(table.read_keys(states.select(entity.key)), states, [entity.key],
                                           entity.tracked, F.lit(run)), number)
     if runs:
         wrong = differing_rows(table.read(), models.snapshot_replay(raw, entity)).count()

@@ -79,6 +79,15 @@ class KeyedTable(VersionedTable):
         rows = self.rows()
         return None if rows is None else self.resolve(rows)
 
+    def read_keys(self, keys: DataFrame) -> DataFrame | None:
+        """The table's rows whose key is in ``keys``, whose columns are the table's key.
+
+        Other stored rows are left out before any are sorted. If ``keys`` is a
+        stored table, Spark knows its size and sends a small one to the rows.
+        """
+        rows = self.rows()
+        return None if rows is None else self.resolve(rows.join(keys, keys.columns, "left_semi"))
+
     def append(self, rows: DataFrame, number: int | None = None) -> None:
         """Store a load's rows; the same ``number`` again replaces what it stored."""
         if number is None:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from quayline.jobs import history
 from quayline.jobs.history import snapshot_each_run
 from quayline.jobs.stream import update_from_files
 from quayline.operators.relational import filter_by_flag
@@ -36,6 +37,23 @@ def test_snapshot_log_run_by_run(spark, data_root, tmp_path):
     assert snapshot_each_run(spark, raw.limit(0), LISTINGS, f"{tmp_path}/none").collect() == []
 
 
+def test_a_run_reads_the_versions_of_arrived_keys_only(spark, tmp_path, monkeypatch):
+    merge, read = history.newest_versions, []
+
+    def spied(rows, keys):
+        read.append({r[0] for r in rows.select(*keys).collect()})
+        return merge(rows, keys)
+    monkeypatch.setattr(history, "newest_versions", spied)
+    rest = ["7"] * (len(HOSTS.raw_columns) - 1)
+    made_up = [[str(k), *rest, day, "made_up.csv"] for day, k in (
+        ("2026-01-01", 1), ("2026-01-01", 2), ("2026-01-01", 3), ("2026-01-02", 2), ("2026-01-02", 4))]
+    raw = spark.createDataFrame(made_up, [*HOSTS.raw_columns, "ingested_at", "source_file"]).withColumn(
+        "ingested_at", F.col("ingested_at").cast("timestamp"))
+    log = snapshot_each_run(spark, raw, HOSTS, f"{tmp_path}/history").orderBy("as_of").collect()
+    assert [tuple(r)[2:] for r in log] == [(3, 0, 3), (1, 0, 4)]
+    assert read[0] == {2} and read[-1] == {1, 2, 3, 4}
+
+
 def test_a_wrong_history_is_an_error(spark, data_root, tmp_path):
     raw = read_feed(spark, f"{data_root}/odd", HOSTS).where("ingested_at < '2026-01-15'")
     snapshot_each_run(spark, raw, HOSTS, f"{tmp_path}/history")
