@@ -8,9 +8,11 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from quayline.llm import passages
 from quayline.llm.alignment import edits_within
 from quayline.llm.language_id import document_languages, fit_languages
 from quayline.llm.licenses import NOTICES, PHRASES, license_scan
@@ -142,6 +144,21 @@ def test_passages_whose_parts_stand_in_earlier_documents(spark):
     assert found == [(4, 70, 130, 3, 70, 130)]
 
 
+def test_only_changed_passages_are_aligned(monkeypatch):
+    aligned = []
+    monkeypatch.setattr(passages, "edits_within", lambda a, b, most: aligned.append(most) or edits_within(a, b, most))
+    text = np.arange(40, dtype="<u8") * 8
+    changed = np.where(np.arange(40) == 15, 1, text).astype("<u8")
+    rows = [(2, 10, 20, 1, 10, 20, False, text[6:24].tobytes(), other[6:24].tobytes()) for other in (text, changed)]
+    around = np.r_[text[6:10], text[20:24]].tobytes()
+    rows.append((2, 10, 20, 1, 10, 20, True, around, around))
+    batch = pd.DataFrame(rows, columns=["doc_id", "start", "end", "other_id", "other_start", "other_end", "same",
+                                        "words", "other_words"])
+    found = pd.concat(passages._aligned(4, 12, 0.8)(iter([batch])))
+    assert found.to_numpy().tolist() == [[2, 6, 24, 1, 6, 24]] * 3
+    assert len(aligned) == 1
+
+
 def test_sources_meet_their_targets(spark):
     rng = random.Random(5)
     sizes = {"a": 900, "b": 200, "ä": 200, None: 200}
