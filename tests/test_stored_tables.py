@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quayline.functions.parsing import utc_instant
 from quayline.jobs import history, layers, stream
+from quayline.operators.tables import VersionedTable
 from quayline.plans.entities import BOOKINGS, HOSTS, LISTINGS
 from quayline.plans.pipeline import SqlTrack
 from quayline.sources.feeds import read_feed
@@ -47,6 +48,26 @@ def test_a_small_run_writes_its_own_rows_only(spark, sf0001, tmp_path):
     assert [r[0] for r in run.select("ingested_at").distinct().collect()] == [last]
 
 
+def test_marts_sort_the_changes_of_bookings_once(spark, sf0001, tmp_path, monkeypatch):
+    track = SqlTrack(spark, str(tmp_path))
+    feeds = {e: read_feed(spark, sf0001, e) for e in (BOOKINGS, LISTINGS, HOSTS)}
+    plans, write = [], VersionedTable.write
+
+    def spied(table, rows, version):
+        plans.append((table.path.split("/")[-1], "Window" in rows._jdf.queryExecution().optimizedPlan().toString()))
+        write(table, rows, version)
+    monkeypatch.setattr(VersionedTable, "write", spied)
+    for until in ("2026-07-01", "2027-01-01"):
+        for e, feed in feeds.items():
+            track.load_entity(feed.where(F.col("ingested_at") < until), e)
+        before = spark_rows(track.read("silver", "silver_bookings"))
+        track.build_marts()
+        assert_same_rows(spark_rows(track.keyed("silver", BOOKINGS).merged()), before, "silver")
+        assert_same_rows(spark_rows(track.read("silver", "silver_bookings")), before, "silver")
+    assert plans == [("silver_bookings", True), ("silver_listings", True), ("silver_hosts", True),
+                     ("gold_fact_bookings", False), ("obt", False)] * 2
+
+
 def test_marts_are_stored_with_their_key_tests(spark, sf0001, tmp_path):
     root = f"{tmp_path}/tables"
     fact, table = layers.gold_fact_bookings(spark, sf0001, root), layers.obt(spark, sf0001, root)
