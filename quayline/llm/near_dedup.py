@@ -113,10 +113,14 @@ def _common_kmers(docs: DataFrame, k: int, rows: int) -> tuple[np.ndarray, np.nd
 
 
 def _rarest(k: int, similarity: float, common: np.ndarray, counts: np.ndarray):
-    """The rarest k-mers of each text, of which it shares one with every longer or shorter near copy."""
+    """The rarest k-mers of each text, of which it shares one with every longer or shorter near copy.
+
+    ``reach`` is the largest size of a near copy with which a k-mer can be the
+    first one shared: what follows it has to hold all the others.
+    """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            kept, sizes, lengths, places, short = [], [], [], [], []
+            kept, sizes, lengths, places, reach = [], [], [], [], []
             for text in batch["text"]:
                 kmers = np.unique(kmer_hashes(word_hashes(text), k)).view(np.int64)
                 n, often = len(kmers), np.zeros(len(kmers), np.int64)
@@ -124,21 +128,35 @@ def _rarest(k: int, similarity: float, common: np.ndarray, counts: np.ndarray):
                     at = np.minimum(np.searchsorted(common, kmers), len(common) - 1)
                     often = np.where(common[at] == kmers, counts[at], 0)
                 as_longer = n - math.ceil(similarity * n - 1e-9) + 1
-                as_shorter = n - math.ceil(2 * similarity / (1 + similarity) * n - 1e-9) + 1
                 rare = kmers[np.lexsort((kmers, often))[:as_longer]]
                 kept.append(rare)
                 sizes.append(n)
                 lengths.append(len(rare))
                 places.append(np.arange(len(rare)))
-                short.append(places[-1] < as_shorter)
+                reach.append(np.floor((n - places[-1]) * (1 + similarity) / similarity - n + 1e-6))
             if kept:
                 yield pd.DataFrame({
-                    "kmer": np.concatenate(kept), "doc_id": np.repeat(batch["doc_id"].to_numpy(), lengths),
-                    "g": np.repeat(batch["g"].to_numpy(), lengths), "n": np.repeat(sizes, lengths),
-                    "place": np.concatenate(places), "short": np.concatenate(short)})
+                    "kmer": np.concatenate(kept), "n": np.repeat(sizes, lengths), "place": np.concatenate(places),
+                    "reach": np.concatenate(reach).astype(np.int64),
+                    **{c: np.repeat(batch[c].to_numpy(), lengths) for c in ("doc_id", "g", "members")}})
     return run
 
 
+def _meetings(rows: DataFrame) -> DataFrame:
+    """Rare k-mers that texts of different groups share early enough to be near copies.
+
+    Texts of a k-mer's largest group are met by the others only, never by each other.
+    """
+    met = stored(rows.groupBy("kmer").agg(F.min("g").alias("low"), F.max("g").alias("high"), F.min("n").alias("least"),
+                                          F.max(F.struct("members", "g"))["g"].alias("main"))
+                 .where("low < high").select("kmer", "least", "main"), "met")
+    rows = stored(rows.join(met, "kmer").where("reach >= least"), "met")
+    others = rows.select("kmer", "main", *[F.col(c).alias(f"{c}_b") for c in ("doc_id", "g", "n", "place", "reach")])
+    return rows.drop("main").where(F.col("g") != F.col("main")).join(others, "kmer").where(
+        (F.col("g") != F.col("g_b")) & (F.col("n_b") <= F.col("reach")) & (F.col("n") <= F.col("reach_b"))
+        & ((F.col("doc_id") < F.col("doc_id_b")) | (F.col("g_b") == F.col("main"))))
+
+
 def _still_possible(docs: DataFrame, apart: DataFrame, k: int, similarity: float) -> DataFrame:
     """All pairs of texts from different groups ``g`` that can still be near copies.
 
@@ -149,19 +167,13 @@ def _still_possible(docs: DataFrame, apart: DataFrame, k: int, similarity: float
     no pair depends on it.
     """
     common = _common_kmers(docs, k, apart.count())
+    apart = apart.join(apart.groupBy("g").agg(F.count(F.lit(1)).alias("members")), "g")
     rows = stored(docs.join(apart, "doc_id").mapInPandas(
-        _rarest(k, similarity, *common), "kmer long, doc_id long, g long, n int, place int, short boolean"),
-        "rare")
-    met = stored(rows.groupBy("kmer").agg(F.min("g").alias("low"), F.max("g").alias("high"))
-                 .where("low < high").select("kmer"), "met")
-    rows = stored(rows.join(met, "kmer"), "met")
-    longer = rows.select("kmer", *[F.col(c).alias(f"{c}_b") for c in ("doc_id", "g", "n", "place")])
+        _rarest(k, similarity, *common),
+        "kmer long, doc_id long, g long, members long, n int, place int, reach int"), "rare")
     # What two texts share up to their last common row is counted; the rest bounds what may follow.
     most = F.count(F.lit(1)) + F.least(F.col("n") - F.max("place"), F.col("n_b") - F.max("place_b")) - 1
-    return (rows.where("short").join(longer, "kmer")
-            .where((F.col("g") != F.col("g_b")) & (F.col("n") <= F.col("n_b"))
-                   & (F.col("n") >= similarity * F.col("n_b") - 1e-9))
-            .groupBy("doc_id", "doc_id_b", "n", "n_b").agg(most.alias("most"))
+    return (_meetings(rows).groupBy("doc_id", "doc_id_b", "n", "n_b").agg(most.alias("most"))
             .where(F.col("most") >= similarity / (1 + similarity) * (F.col("n") + F.col("n_b")) - 1e-9)
             .select(F.least("doc_id", "doc_id_b").alias("a"), F.greatest("doc_id", "doc_id_b").alias("b"))
             .distinct())

@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from quayline.llm import passages
+from quayline.llm import near_dedup, passages
 from quayline.llm.alignment import edits_within
 from quayline.llm.language_id import document_languages, fit_languages
 from quayline.llm.licenses import NOTICES, PHRASES, license_scan
@@ -85,6 +85,29 @@ def test_near_duplicates_within_a_template(spark):
     assert found == {i: i - i % 2 if i >= 180 else i for i in range(300)}
 
 
+def test_a_family_of_distant_copies_is_not_joined_pair_by_pair(spark, monkeypatch):
+    rng, rows, met = random.Random(8), [], []
+    base = words(rng, 150)
+    for i in range(80):
+        text = list(base)
+        for at in range(rng.randrange(8, 20), 150, 35):
+            text[at] = f"own{i}x{at}"
+        rows.append((i, " ".join(text)))
+    rows.append((80, rows[7][1] + " more"))  # the only near copy
+    meetings = near_dedup._meetings
+
+    def counted(found):
+        met.append(meetings(found).count())
+        return meetings(found)
+
+    monkeypatch.setattr(near_dedup, "_meetings", counted)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    apart = docs.select("doc_id", F.col("doc_id").alias("g"))
+    pairs = near_dedup._still_possible(docs, apart, 5, 0.8).collect()
+    assert (7, 80) in {(r.a, r.b) for r in pairs}
+    assert met[0] < 2 * len(rows)
+
+
 def test_every_long_run_holds_a_seed():
     kmers = np.random.default_rng(0).integers(0, 50, 400).astype(np.uint64)
     assert np.diff(np.r_[-1, seeds(kmers, 16), 400]).max() <= 16
